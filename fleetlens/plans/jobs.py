@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import records, snapshots, tasks, telemetry, workers
+from fleetlens.operators import profile, records, scrapes, snapshots, tasks, telemetry, workers
 from fleetlens.params import DEFAULT_AS_OF, DEFAULT_PREFIX
 from fleetlens.sources.tables import Tables
 from fleetlens.sources.tenancy import tenant_scan as _tenant_scan
@@ -132,3 +132,46 @@ def datasource_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_log(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     t = Tables(spark, tables_dir)
     return snapshots.refresh_log(t.refresh_audit, as_of, prefix)
+
+
+def scrape_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scrapes.scrape_targets(Tables(spark, tables_dir).urls)
+
+
+def scrape_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return scrapes.scrape_status(t.responses, t.urls)
+
+
+def resolve_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scrapes.resolve_settings(Tables(spark, tables_dir).responses)
+
+
+def redact_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scrapes.redact_settings(scrapes.resolve_settings(Tables(spark, tables_dir).responses))
+
+
+def snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return scrapes.snapshot_rows(t.responses, t.urls)
+
+
+def _profile_job(op):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        t = Tables(spark, tables_dir)
+        return op(t.responses, t.urls)
+
+    job.__name__ = op.__name__
+    job.__doc__ = op.__doc__
+    return job
+
+
+user_roles = _profile_job(profile.user_roles)
+user_counts = _profile_job(profile.user_counts)
+permission_users = _profile_job(profile.permission_users)
+feature_flags = _profile_job(profile.feature_flags)
+config_sizes = _profile_job(profile.config_sizes)
+form_counts = _profile_job(profile.form_counts)
+revision_counts = _profile_job(profile.revision_counts)
+transition_flags = _profile_job(profile.transition_flags)
+config_profile = _profile_job(profile.config_profile)
