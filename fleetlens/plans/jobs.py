@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import profile, records, scrapes, snapshots, tasks, telemetry, workers
+from fleetlens.operators import checks, feeds, fleet, profile, records, scrapes, snapshots, tasks, telemetry, workers
 from fleetlens.params import DEFAULT_AS_OF, DEFAULT_PREFIX
 from fleetlens.sources.tables import Tables
 from fleetlens.sources.tenancy import tenant_scan as _tenant_scan
@@ -175,3 +175,135 @@ form_counts = _profile_job(profile.form_counts)
 revision_counts = _profile_job(profile.revision_counts)
 transition_flags = _profile_job(profile.transition_flags)
 config_profile = _profile_job(profile.config_profile)
+
+
+def feed_failure_reasons(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return feeds.feed_failure_reasons(replication_failure_reasons(spark, tables_dir, as_of), Tables(spark, tables_dir).urls)
+
+
+def feed_replication_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.feed_replication_limit(users_replication_limit(spark, tables_dir), Tables(spark, tables_dir).urls)
+
+
+def feed_low_disk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.feed_low_disk(low_disk_users(spark, tables_dir), Tables(spark, tables_dir).urls)
+
+
+def feed_outdated_browsers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feeds.feed_outdated_browsers(outdated_browsers(spark, tables_dir), Tables(spark, tables_dir).urls)
+
+
+def feed_feedback(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return feeds.feed_feedback(feedback_docs(spark, tables_dir), Tables(spark, tables_dir).urls, as_of)
+
+
+def feed_replication_status(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return feeds.feed_replication_status(replication_by_status(spark, tables_dir, as_of), Tables(spark, tables_dir).urls, as_of)
+
+
+def feed_replication_activity(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return feeds.feed_replication_activity(messaging_daily(spark, tables_dir), Tables(spark, tables_dir).urls, as_of)
+
+
+def feed_initial_replications(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return feeds.feed_initial_replications(initial_replications(spark, tables_dir, as_of), Tables(spark, tables_dir).urls)
+
+
+def feed_worker_engagement(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return feeds.feed_worker_engagement(worker_engagement(spark, tables_dir, as_of), Tables(spark, tables_dir).urls)
+
+
+def feed_gateway_health(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return feeds.feed_gateway_health(messaging_daily(spark, tables_dir), Tables(spark, tables_dir).urls, as_of)
+
+
+def feed_invalid_docs(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return feeds.feed_invalid_docs(invalid_docs(spark, tables_dir, as_of), Tables(spark, tables_dir).urls)
+
+
+def feed_invalid_doc_errors(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return feeds.feed_invalid_doc_errors(invalid_doc_errors(spark, tables_dir, as_of), Tables(spark, tables_dir).urls, as_of)
+
+
+def feed_tasks_by_state(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return feeds.feed_tasks_by_state(tasks_by_state(spark, tables_dir, as_of), Tables(spark, tables_dir).urls, as_of)
+
+
+def feed_tasks_by_user(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return feeds.feed_tasks_by_user(tasks_by_user(spark, tables_dir, as_of), Tables(spark, tables_dir).urls)
+
+
+def feed_form_completions(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return feeds.feed_form_completions(form_completions(spark, tables_dir, as_of), Tables(spark, tables_dir).urls)
+
+
+def feed_recent_purges(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return feeds.feed_recent_purges(purge_logs(spark, tables_dir, as_of), Tables(spark, tables_dir).urls, as_of)
+
+
+# Feed jobs by feed name, for jobs that run every feed of one as_of.
+FEED_JOBS = {
+    "feed_failure_reasons": feed_failure_reasons,
+    "feed_replication_limit": feed_replication_limit,
+    "feed_low_disk": feed_low_disk,
+    "feed_outdated_browsers": feed_outdated_browsers,
+    "feed_feedback": feed_feedback,
+    "feed_replication_status": feed_replication_status,
+    "feed_replication_activity": feed_replication_activity,
+    "feed_initial_replications": feed_initial_replications,
+    "feed_worker_engagement": feed_worker_engagement,
+    "feed_gateway_health": feed_gateway_health,
+    "feed_invalid_docs": feed_invalid_docs,
+    "feed_invalid_doc_errors": feed_invalid_doc_errors,
+    "feed_tasks_by_state": feed_tasks_by_state,
+    "feed_tasks_by_user": feed_tasks_by_user,
+    "feed_form_completions": feed_form_completions,
+    "feed_recent_purges": feed_recent_purges,
+}
+TIMELESS_FEEDS = {"feed_replication_limit", "feed_low_disk", "feed_outdated_browsers"}
+
+
+def run_feed(spark: SparkSession, tables_dir: str, name: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    job = FEED_JOBS[name]
+    return job(spark, tables_dir) if name in TIMELESS_FEEDS else job(spark, tables_dir, as_of)
+
+
+def metric_samples(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The replication-status feed as labelled samples 'replication_status_<gauge>'."""
+    return feeds.metric_samples(
+        feed_replication_status(spark, tables_dir, as_of), "replication_status", feeds.REPLICATION_GAUGES)
+
+
+def fleet_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return fleet.fleet_summary(t.snapshots, t.urls)
+
+
+def fleet_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet.fleet_changes(Tables(spark, tables_dir).snapshots)
+
+
+# Declared unique keys of stored reports, checked as unique indexes would be.
+REPORT_KEYS = {
+    "worker_last_sync": ["partner_name", "chw_id", "chw_username"],
+    "feedback_docs": ["partner_name", "uuid"],
+    "messaging_daily": ["partner_name", "reported"],
+}
+
+
+def key_violations(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    reports = {
+        "worker_last_sync": worker_last_sync(spark, tables_dir, as_of),
+        "feedback_docs": feedback_docs(spark, tables_dir),
+        "messaging_daily": messaging_daily(spark, tables_dir),
+    }
+    out = None
+    for name, df in reports.items():
+        v = checks.key_violations(df, name, REPORT_KEYS[name])
+        out = v if out is None else out.unionByName(v)
+    return out
+
+
+def snapshot_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return snapshots.snapshot_validation(t.snapshots, t.urls)
