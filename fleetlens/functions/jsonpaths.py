@@ -7,7 +7,7 @@ quoted and unquoted numbers read the same and a bad value casts to NULL for that
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,3 +68,14 @@ def fingerprint(*cols: Column | str) -> Column:
     for n, p in zip(lengths, parts):
         framed += [n, F.lit(":"), p]
     return F.sha2(F.concat(*framed), 256)
+
+
+def with_top_fields(df: DataFrame, doc: str, names: list[str], keep: list[str]) -> DataFrame:
+    """Select ``keep`` plus the top-level JSON fields ``names`` of ``doc`` as text columns.
+
+    ``json_tuple`` reads each document in one pass. Because it is a generator, filters on its
+    outputs stay above it, so a selective filter (say, on a document type) does not make
+    the optimizer re-parse the document inside the filter. Nested values come out as compact
+    JSON text, small enough to read again with ``get_json_object`` or ``from_json``.
+    """
+    return df.select(*keep, F.json_tuple(F.col(doc), *names).alias(*names))

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.jsonpaths import as_double, as_long, fingerprint, parse_text
+from fleetlens.functions.jsonpaths import as_double, as_long, fingerprint, parse_text, with_top_fields
 from fleetlens.functions.timecols import epoch_ms_to_date, local_instant, ntz, utc_instant
 from fleetlens.operators.windows import first_record_day, purge_cutoff
 from fleetlens.params import DEFAULT_AS_OF
 from fleetlens.sources.tenancy import tenant_scan, with_short_name
 
-RECORD_FIELDS = {"_id": None, "type": None, "reported_date": None, "errors": None}
+RECORD_FIELDS = ["_id", "type", "reported_date", "errors"]
 ERRORS_SCHEMA = T.ArrayType(T.StructType([T.StructField("code", T.StringType())]))
 
 
@@ -24,20 +24,19 @@ def invalid_records(docs: DataFrame, tenants: DataFrame, as_of: datetime = DEFAU
     Columns: partner_name, day, errors (JSON text of the errors array).
     """
     start = first_record_day(as_of)
-    parsed = tenant_scan(docs, tenants, distinct=False).select(
-        "partner_name", "doc", parse_text("doc", RECORD_FIELDS).alias("j")
-    )
-    rows = parsed.where(
-        (F.col("j.type") == "data_record")
-        & F.col("j._id").isNotNull()
-        & (F.json_array_length(F.col("j.errors")) >= 1)
+    fields = with_top_fields(tenant_scan(docs, tenants, distinct=False), "doc", RECORD_FIELDS, ["partner_name", "doc"])
+    rows = fields.where(
+        (F.col("type") == "data_record")
+        & F.col("_id").isNotNull()
+        & (F.json_array_length(F.col("errors")) >= 1)
     ).select(
         "partner_name",
-        epoch_ms_to_date(as_long(F.col("j.reported_date"))).alias("day"),
-        F.col("j.errors").alias("errors"),
+        epoch_ms_to_date(as_long(F.col("reported_date"))).alias("day"),
+        "errors",
         fingerprint("partner_name", "doc").alias("fp"),
     ).where(F.col("day") >= F.lit(start))
-    return rows.dropDuplicates(["partner_name", "fp"]).drop("fp")
+    # Every column is a function of the document: grouping by all of them removes exact repeats.
+    return rows.distinct().drop("fp")
 
 
 def invalid_docs(docs: DataFrame, tenants: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -68,12 +67,10 @@ PURGE_PREFIX = "purgelog:"
 
 def purge_logs(docs: DataFrame, tenants: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Purge runs completed after as_of - 60 days: duration, skipped contacts and error."""
-    parsed = tenant_scan(docs, tenants, distinct=False).select(
-        "partner_name", "doc", parse_text("doc", {"_id": None}).alias("j")
-    )
-    logs = parsed.where(F.col("j._id").startswith(PURGE_PREFIX)).select(
-        "partner_name", "doc", F.col("j._id").alias("doc_id")
-    ).dropDuplicates(["partner_name", "doc"])
+    fields = with_top_fields(tenant_scan(docs, tenants, distinct=False), "doc", ["_id"], ["partner_name", "doc"])
+    logs = fields.where(F.col("_id").startswith(PURGE_PREFIX)).select(
+        "partner_name", "doc", F.col("_id").alias("doc_id")
+    ).distinct()
     v = F.try_parse_json("doc")
     out = logs.select(
         "partner_name",
@@ -88,25 +85,22 @@ def purge_logs(docs: DataFrame, tenants: DataFrame, as_of: datetime = DEFAULT_AS
     return out.where(F.col("completion_date") > ntz(purge_cutoff(as_of)))
 
 
-FEEDBACK_FIELDS = {
-    "_id": None, "type": None, "info": None,
-    "meta": {"time": None, "source": None, "user": {"name": None}},
-}
+FEEDBACK_FIELDS = ["_id", "type", "info", "meta"]
+FEEDBACK_META = {"time": None, "source": None, "user": {"name": None}}
 
 
 def feedback_docs(meta: DataFrame, tenants: DataFrame) -> DataFrame:
     """One row per feedback document with a displayable ``<pre>`` detail."""
-    parsed = tenant_scan(meta, tenants, distinct=False).select(
-        "partner_name", "doc", parse_text("doc", FEEDBACK_FIELDS).alias("j")
-    )
-    fb = parsed.where(F.col("j.type") == "feedback").dropDuplicates(["partner_name", "doc"])
+    fields = with_top_fields(tenant_scan(meta, tenants, distinct=False), "doc", FEEDBACK_FIELDS, ["partner_name", "doc"])
+    fb = fields.where(F.col("type") == "feedback").distinct()
     message = F.get_json_object("doc", "$.info.message")
-    detail = F.concat(F.lit("<pre>"), F.coalesce(message, F.col("j.info"), F.lit("")), F.lit("</pre>"))
+    detail = F.concat(F.lit("<pre>"), F.coalesce(message, F.col("info"), F.lit("")), F.lit("</pre>"))
+    m = parse_text("meta", FEEDBACK_META)
     return fb.select(
         "partner_name",
-        F.col("j._id").alias("uuid"),
-        F.col("j.meta.user.name").alias("username"),
-        local_instant(F.col("j.meta.time")).alias("reported"),
-        F.col("j.meta.source").alias("source"),
+        F.col("_id").alias("uuid"),
+        m["user"]["name"].alias("username"),
+        local_instant(m["time"]).alias("reported"),
+        m["source"].alias("source"),
         detail.alias("detail"),
     )

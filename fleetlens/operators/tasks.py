@@ -7,13 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.jsonpaths import as_long, fingerprint, parse_text
+from fleetlens.functions.jsonpaths import as_long, fingerprint, with_top_fields
 from fleetlens.functions.timecols import epoch_ms_to_date
 from fleetlens.operators.windows import task_cutoff_ms
 from fleetlens.params import DEFAULT_AS_OF
 from fleetlens.sources.tenancy import tenant_scan, with_short_name
 
-TASK_FIELDS = {"type": None, "user": None, "state": None, "authoredOn": None, "emission": {"title": None}}
+TASK_FIELDS = ["type", "user", "state", "authoredOn", "emission"]
 
 # Task states counted by the reports, as written in task documents (case-sensitive).
 STATES = {"ready": "Ready", "draft": "Draft", "cancelled": "Cancelled", "completed": "Completed", "failed": "Failed"}
@@ -26,19 +26,31 @@ def task_rows(docs: DataFrame, tenants: DataFrame, as_of: datetime = DEFAULT_AS_
     are removed by content digest after the type and time filters, so only the surviving
     tasks are shuffled, as digests rather than whole documents.
     """
+    return dedupe_tasks(task_candidates(tenant_scan(docs, tenants, distinct=False), as_of))
+
+
+def task_candidates(docs: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Task documents in the window, with a content digest: partner_name, user, task, state,
+    authored_ms, fp. Row-local; works on a batch or a stream."""
     cutoff = task_cutoff_ms(as_of)
-    parsed = tenant_scan(docs, tenants, distinct=False).select(
-        "partner_name", "doc", parse_text("doc", TASK_FIELDS).alias("j")
-    )
-    tasks = parsed.where(F.col("j.type") == "task").select(
+    fields = with_top_fields(docs, "doc", TASK_FIELDS, ["partner_name", "doc"])
+    return fields.where(F.col("type") == "task").select(
         "partner_name",
-        F.col("j.user").alias("user"),
-        F.col("j.emission.title").alias("task"),
-        F.col("j.state").alias("state"),
-        as_long(F.col("j.authoredOn")).alias("authored_ms"),
+        "user",
+        F.get_json_object("emission", "$.title").alias("task"),
+        "state",
+        as_long(F.col("authoredOn")).alias("authored_ms"),
         fingerprint("partner_name", "doc").alias("fp"),
     ).where(F.col("authored_ms") >= F.lit(cutoff))
-    return tasks.dropDuplicates(["partner_name", "fp"]).select(
+
+
+def dedupe_tasks(candidates: DataFrame) -> DataFrame:
+    """Drop exact repeats (equal digests) and derive the UTC day.
+
+    All columns are functions of the document, so grouping by every column is the same as
+    de-duplicating on the digest, and it plans as a hash aggregate with map-side combining.
+    """
+    return candidates.distinct().select(
         "partner_name", "user", "task", "state", epoch_ms_to_date(F.col("authored_ms")).alias("day")
     )
 

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.jsonpaths import parse_text
+from fleetlens.functions.jsonpaths import with_top_fields
 from fleetlens.operators.windows import first_period_day
 from fleetlens.params import DEFAULT_AS_OF, REPORT_DAYS
 from fleetlens.sources.tenancy import active_tenants, tenant_scan, with_short_name
@@ -158,10 +158,9 @@ def outdated_browsers(devices: DataFrame, meta: DataFrame, tenants: DataFrame) -
         .where(F.col("chrome_version").isNotNull())
     )
     unknown_app = (
-        tenant_scan(meta, tenants, distinct=False)
-        .select("partner_name", parse_text("doc", {"_id": None, "metadata": {"versions": {"app": None}}}).alias("j"))
-        .where(F.col("j.metadata.versions.app") == "unknown")
-        .select("partner_name", F.col("j._id").alias("telemetry_doc_id"), F.lit(True).alias("unknown_app"))
+        with_top_fields(tenant_scan(meta, tenants, distinct=False), "doc", ["_id", "metadata"], ["partner_name"])
+        .where(F.get_json_object("metadata", "$.versions.app") == "unknown")
+        .select("partner_name", F.col("_id").alias("telemetry_doc_id"), F.lit(True).alias("unknown_app"))
         .distinct()
     )
     out = latest.join(unknown_app, ["partner_name", "telemetry_doc_id"], "left").select(

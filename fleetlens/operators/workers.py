@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.jsonpaths import parse_text
+from fleetlens.functions.jsonpaths import with_top_fields
 from fleetlens.operators.windows import lapsed_range
 from fleetlens.params import DEFAULT_AS_OF
 from fleetlens.sources.tenancy import tenant_scan
 
-SYNC_FIELDS = {"type": None, "doc_id": None, "latest_replication_date": None, "name": None, "contact_id": None}
+SYNC_FIELDS = ["type", "doc_id", "latest_replication_date", "name", "contact_id"]
 
 
 def worker_last_sync(forms: DataFrame, docs: DataFrame, tenants: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -22,16 +22,14 @@ def worker_last_sync(forms: DataFrame, docs: DataFrame, tenants: DataFrame, as_o
     worker, and only then join the (small) user-settings docs on the worker's contact id.
     Maxima and group keys ignore exact repeats, so no de-duplication pass is needed.
     """
-    parsed = tenant_scan(docs, tenants, distinct=False).select(
-        "partner_name", parse_text("doc", SYNC_FIELDS).alias("j")
-    )
+    parsed = with_top_fields(tenant_scan(docs, tenants, distinct=False), "doc", SYNC_FIELDS, ["partner_name"])
     info = parsed.where(
-        (F.col("j.type") == "info")
-        & F.col("j.latest_replication_date").isNotNull()
-        & (F.col("j.latest_replication_date") != "unknown")
-    ).select("partner_name", F.col("j.doc_id").alias("uuid"), F.col("j.latest_replication_date").alias("lrd"))
-    users = parsed.where(F.col("j.type") == "user-settings").select(
-        "partner_name", F.col("j.contact_id").alias("chw"), F.col("j.name").alias("chw_username")
+        (F.col("type") == "info")
+        & F.col("latest_replication_date").isNotNull()
+        & (F.col("latest_replication_date") != "unknown")
+    ).select("partner_name", F.col("doc_id").alias("uuid"), F.col("latest_replication_date").alias("lrd"))
+    users = parsed.where(F.col("type") == "user-settings").select(
+        "partner_name", F.col("contact_id").alias("chw"), F.col("name").alias("chw_username")
     ).distinct()
     worker_forms = tenant_scan(forms, tenants, distinct=False).where(F.col("chw").isNotNull())
     latest = (

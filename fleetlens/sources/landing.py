@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.jsonpaths import CORRUPT, as_long, fingerprint, parse_text
+from fleetlens.functions.jsonpaths import CORRUPT, as_long, parse_text
 from fleetlens.functions.timecols import epoch_ms_to_date, utc_instant
 
 LANDING_FIELDS = {"_id": None, "type": None, "reported_date": None, "authoredOn": None, "date": None}
@@ -27,8 +27,7 @@ LANDED_SCHEMA = T.StructType([
 def typed_docs(docs: DataFrame) -> DataFrame:
     """Distinct (partner_name, doc) rows with doc_id, doc_type, day and an ``is_object`` flag."""
     j = parse_text("doc", LANDING_FIELDS, keep_corrupt=True)
-    rows = docs.select("partner_name", "doc", j.alias("j"), fingerprint("partner_name", "doc").alias("fp"))
-    rows = rows.dropDuplicates(["partner_name", "fp"])
+    rows = docs.select("partner_name", "doc", j.alias("j"))
     doc_id = F.col("j._id")
     doc_type = F.when(doc_id.startswith(PURGE_PREFIX), F.lit("purgelog")).otherwise(F.col("j.type"))
     day = (
@@ -37,10 +36,11 @@ def typed_docs(docs: DataFrame) -> DataFrame:
         .when(doc_type == "purgelog", F.to_date(utc_instant(F.col("j.date"))))
     )
     is_object = (F.regexp_extract("doc", r"^\s*(.)", 1) == "{") & F.col(f"j.{CORRUPT}").isNull()
+    # Every column is a function of (partner_name, doc), so this removes exact repeats.
     return rows.select(
-        "partner_name", doc_id.alias("doc_id"), doc_type.alias("doc_type"), day.alias("day"), "doc", "fp",
+        "partner_name", doc_id.alias("doc_id"), doc_type.alias("doc_type"), day.alias("day"), "doc",
         is_object.alias("is_object"),
-    )
+    ).distinct()
 
 
 def land_docs(spark: SparkSession, docs: DataFrame, landed_path: str, quarantine_path: str) -> DataFrame:

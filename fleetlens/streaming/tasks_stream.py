@@ -16,10 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.jsonpaths import as_long, fingerprint, parse_text
 from fleetlens.functions.timecols import epoch_ms_to_date
-from fleetlens.operators.tasks import STATES, TASK_FIELDS
-from fleetlens.operators.windows import task_cutoff_ms
+from fleetlens.operators.tasks import STATES, task_candidates
 from fleetlens.params import DEFAULT_AS_OF
 from fleetlens.sources.tables import SCHEMAS
 from fleetlens.sources.tenancy import active_tenants, with_short_name
@@ -33,17 +31,9 @@ def start_tasks_by_state_stream(
 ):
     docs = spark.readStream.schema(SCHEMAS["docs"]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     active = active_tenants(tenants).select("partner_name")
-    parsed = docs.join(active, "partner_name", "left_semi").select(
-        "partner_name", "doc", parse_text("doc", TASK_FIELDS).alias("j"))
-    tasks = parsed.where(F.col("j.type") == "task").select(
-        "partner_name",
-        F.col("j.emission.title").alias("task"),
-        F.col("j.state").alias("state"),
-        as_long(F.col("j.authoredOn")).alias("ms"),
-        fingerprint("partner_name", "doc").alias("fp"),
-    ).where(F.col("ms") >= F.lit(task_cutoff_ms(as_of)))
+    tasks = task_candidates(docs.join(active, "partner_name", "left_semi"), as_of)
     distinct = tasks.dropDuplicates(["partner_name", "fp"])
-    counts = distinct.groupBy("partner_name", "task", epoch_ms_to_date(F.col("ms")).alias("day")).agg(
+    counts = distinct.groupBy("partner_name", "task", epoch_ms_to_date(F.col("authored_ms")).alias("day")).agg(
         *[F.count_if(F.col("state") == F.lit(v)).alias(k) for k, v in STATES.items()])
 
     def store(batch: DataFrame, batch_id: int) -> None:
