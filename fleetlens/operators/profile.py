@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.functions.truthy import is_string, truthy
-from fleetlens.operators.scrapes import (
-    K, assemble_scrapes, settings_body, settings_doc_text, with_registry, with_status,
-)
+from fleetlens.operators.scrapes import K, prepared_scrapes
 
 TOMBSTONE_SUFFIX = "____tombstone"
 CONTACT_FORM_PREFIX = "form:contact:"
@@ -32,17 +30,14 @@ def profiled_scrapes(responses: DataFrame, urls: DataFrame) -> DataFrame:
     Columns: K, url, status, access_level, settings_doc (text), doc_v (settings document),
     sv (settings body), users_v (users reply, NULL below access level 3), forms_v, has_forms.
     """
-    s = with_status(with_registry(assemble_scrapes(responses), urls, "inner"))
+    s = prepared_scrapes(responses, urls, "inner")
     s = s.where((F.col("outcome") == "ok") & (F.col("access_level") > 1))
-    s = s.select(
-        *K, "url", "status", "access_level",
-        settings_doc_text().alias("settings_doc"),
-        F.when(F.col("access_level") > 2, F.try_parse_json("users.body")).alias("users_v"),
-        F.try_parse_json("forms.body").alias("forms_v"),
+    return s.select(
+        *K, "url", "status", "access_level", "settings_doc", "doc_v", "sv",
+        F.when(F.col("access_level") > 2, F.col("users_v")).alias("users_v"),
+        "forms_v",
         F.col("forms").isNotNull().alias("has_forms"),
     )
-    s = s.withColumn("doc_v", F.try_parse_json("settings_doc"))
-    return s.withColumn("sv", settings_body(F.col("doc_v")))
 
 
 def live_users(users_v: Column) -> Column:

@@ -61,8 +61,30 @@ def with_registry(scrapes: DataFrame, urls: DataFrame, how: str = "left") -> Dat
     return scrapes.join(reg, "url_id", how)
 
 
+JSON_REPLIES = ["monitoring", "datasources", "users", "settings", "design_doc", "forms"]
+
+
 def parsed(reply: str) -> Column:
-    return F.try_parse_json(F.col(f"{reply}.body"))
+    """The parsed body of a reply (a column added by ``with_parsed_replies``)."""
+    return F.col(f"{reply}_v")
+
+
+def with_parsed_replies(scrapes: DataFrame) -> DataFrame:
+    """Parse every JSON reply body once, as VARIANT columns ``<endpoint>_v`` (NULL when the body
+    does not parse), plus the chosen settings document (text and parsed) and its body ``sv``.
+
+    Later steps only reference these columns, so each body is parsed once per scrape.
+    """
+    s = scrapes.withColumns({f"{e}_v": F.try_parse_json(F.col(f"{e}.body")) for e in JSON_REPLIES})
+    s = s.withColumn("settings_doc", settings_doc_text())
+    s = s.withColumn("doc_v", F.when(F.col("settings_doc") == F.col("settings.body"), parsed("settings"))
+                     .when(F.col("settings_doc").isNotNull(), parsed("design_doc")))
+    return s.withColumn("sv", settings_body(F.col("doc_v")))
+
+
+def prepared_scrapes(responses: DataFrame, urls: DataFrame, how: str = "left") -> DataFrame:
+    """Scrapes joined to the registry, with parsed replies, outcome and status."""
+    return with_status(with_parsed_replies(with_registry(assemble_scrapes(responses), urls, how)))
 
 
 def is_object_text(body: Column) -> Column:
@@ -95,7 +117,7 @@ def settings_body(doc: Column) -> Column:
 
 
 def with_status(scrapes: DataFrame) -> DataFrame:
-    """Add outcome ('ok', 'error', 'crash') and status text to registry-joined scrapes.
+    """Add outcome ('ok', 'error', 'crash') and status text to scrapes with parsed replies.
 
     A failed ping is an error. A crash is the first failed step in scrape order: monitoring
     (non-2xx, or JSON that does not parse), data sources (for dashboard clients: missing,
@@ -119,7 +141,7 @@ def with_status(scrapes: DataFrame) -> DataFrame:
          F.lit("monitoring reply is not valid JSON")),
         (F.col("has_client") & ~ds_ok, F.lit("data sources reply missing, invalid or unsuccessful")),
         ((level > 2) & F.col("users").isNotNull() & parsed("users").isNull(), F.lit("users reply is not valid JSON")),
-        ((level > 1) & settings_doc_text().isNull(), F.lit("no usable settings or design document")),
+        ((level > 1) & F.col("settings_doc").isNull(), F.lit("no usable settings or design document")),
         ((level > 1) & F.col("forms").isNotNull() & parsed("forms").isNull(), F.lit("forms reply is not valid JSON")),
     ]
     crash = F.lit(None).cast("string")
@@ -137,17 +159,13 @@ def with_status(scrapes: DataFrame) -> DataFrame:
 
 def scrape_status(responses: DataFrame, urls: DataFrame) -> DataFrame:
     """Outcome and status text of every collected scrape."""
-    s = with_status(with_registry(assemble_scrapes(responses), urls))
-    return s.select(*K, "outcome", "status")
+    return prepared_scrapes(responses, urls).select(*K, "outcome", "status")
 
 
 def resolve_settings(responses: DataFrame) -> DataFrame:
     """Each scrape's settings document (settings reply, else design document) and its body."""
     s = assemble_scrapes(responses).where(F.col("settings").isNotNull() | F.col("design_doc").isNotNull())
-    doc = settings_doc_text()
-    return s.select(*K, doc.alias("settings_doc")).select(
-        *K, "settings_doc", F.to_json(settings_body(F.try_parse_json("settings_doc"))).alias("settings")
-    )
+    return with_parsed_replies(s).select(*K, "settings_doc", F.to_json("sv").alias("settings"))
 
 
 # Keys removed from a settings body before it is stored: bulky code that reports never read.
@@ -178,10 +196,12 @@ def _redact_body(body: Column) -> Column:
     return F.when(m.isNull(), body).otherwise(F.to_variant_object(F.transform_values(top, nested)))
 
 
-def redact_document(doc_text: Column) -> Column:
+def redact_document(doc_text: Column, doc_v: Column | None = None) -> Column:
     """Settings document text with purge.fn, tasks.rules and contact_summary removed from its
-    body, under 'settings' and 'app_settings' alike. Idempotent; other keys are kept."""
-    m = _as_map(F.try_parse_json(doc_text))
+    body, under 'settings' and 'app_settings' alike. Idempotent; other keys are kept.
+
+    ``doc_v`` is the already parsed document, when the caller has it."""
+    m = _as_map(F.try_parse_json(doc_text) if doc_v is None else doc_v)
     red = F.transform_values(m, lambda k, v: F.when(k.isin(*SETTINGS_KEYS), _redact_body(v)).otherwise(v))
     return F.when(m.isNull(), doc_text).otherwise(F.to_json(F.to_variant_object(red)))
 
@@ -201,21 +221,15 @@ def snapshot_rows(responses: DataFrame, urls: DataFrame) -> DataFrame:
     """
     from fleetlens.operators.profile import analysis_document, profile_columns, with_profile
 
-    s = with_status(with_registry(assemble_scrapes(responses), urls, "inner")).where(F.col("enabled"))
+    s = prepared_scrapes(responses, urls, "inner").where(F.col("enabled"))
     level = F.col("access_level")
-    s = s.select(
-        "*",
-        settings_doc_text().alias("settings_doc"),
-        F.when(level > 2, F.try_parse_json("users.body")).alias("users_v"),
-        F.try_parse_json("forms.body").alias("forms_v"),
-        F.col("forms").isNotNull().alias("has_forms"),
-        F.try_parse_json("monitoring.body").alias("monitoring_v"),
-        F.try_variant_get(F.try_parse_json("datasources.body"), "$.data.datasources", "variant").alias("ds_v"),
-    )
-    s = s.withColumn("doc_v", F.try_parse_json("settings_doc")).withColumn("sv", settings_body(F.col("doc_v")))
+    s = s.withColumns({
+        "users_v": F.when(level > 2, parsed("users")),
+        "has_forms": F.col("forms").isNotNull(),
+        "ds_v": F.try_variant_get(parsed("datasources"), "$.data.datasources", "variant"),
+    })
     p = with_profile(s)
-    p = p.select(*profile_columns(), "outcome", "access_level", "settings_doc", "monitoring_v", "ds_v",
-                 F.col("monitoring.http_status").alias("mon_status"))
+    p = p.select(*profile_columns(), "outcome", "access_level", "settings_doc", "doc_v", "monitoring_v", "ds_v")
     ok = F.col("outcome") == "ok"
     lvl = F.col("access_level") > 1
     docs = F.array(
@@ -227,7 +241,7 @@ def snapshot_rows(responses: DataFrame, urls: DataFrame) -> DataFrame:
                  F.when(ok & F.col("ds_v").isNotNull() & (json_type(F.col("ds_v")) != "VOID"),
                         F.to_json("ds_v")).alias("doc")),
         F.struct(F.lit("settings").alias("doctype"),
-                 F.when(ok & lvl, redact_document(F.col("settings_doc"))).alias("doc")),
+                 F.when(ok & lvl, redact_document(F.col("settings_doc"), F.col("doc_v"))).alias("doc")),
         F.struct(F.lit("analysis").alias("doctype"), F.when(ok & lvl, analysis_document(p)).alias("doc")),
     )
     return p.select("url_id", "created", F.explode(docs).alias("d")).where(F.col("d.doc").isNotNull()).select(
