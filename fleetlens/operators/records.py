@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.jsonpaths import as_double, as_long, fingerprint, parse_text, with_top_fields
+from fleetlens.functions.jsonpaths import as_double, as_long, parse_text, with_top_fields
 from fleetlens.functions.timecols import epoch_ms_to_date, local_instant, ntz, utc_instant
 from fleetlens.operators.windows import first_record_day, purge_cutoff
 from fleetlens.params import DEFAULT_AS_OF
+from fleetlens.sources.docfields import ensure_fields
 from fleetlens.sources.tenancy import tenant_scan, with_short_name
 
-RECORD_FIELDS = ["_id", "type", "reported_date", "errors"]
 ERRORS_SCHEMA = T.ArrayType(T.StructType([T.StructField("code", T.StringType())]))
 
 
@@ -24,7 +24,7 @@ def invalid_records(docs: DataFrame, tenants: DataFrame, as_of: datetime = DEFAU
     Columns: partner_name, day, errors (JSON text of the errors array).
     """
     start = first_record_day(as_of)
-    fields = with_top_fields(tenant_scan(docs, tenants, distinct=False), "doc", RECORD_FIELDS, ["partner_name", "doc"])
+    fields = ensure_fields(docs, tenants)
     rows = fields.where(
         (F.col("type") == "data_record")
         & F.col("_id").isNotNull()
@@ -33,7 +33,7 @@ def invalid_records(docs: DataFrame, tenants: DataFrame, as_of: datetime = DEFAU
         "partner_name",
         epoch_ms_to_date(as_long(F.col("reported_date"))).alias("day"),
         "errors",
-        fingerprint("partner_name", "doc").alias("fp"),
+        "fp",
     ).where(F.col("day") >= F.lit(start))
     # Every column is a function of the document: grouping by all of them removes exact repeats.
     return rows.distinct().drop("fp")
@@ -67,7 +67,7 @@ PURGE_PREFIX = "purgelog:"
 
 def purge_logs(docs: DataFrame, tenants: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Purge runs completed after as_of - 60 days: duration, skipped contacts and error."""
-    fields = with_top_fields(tenant_scan(docs, tenants, distinct=False), "doc", ["_id"], ["partner_name", "doc"])
+    fields = ensure_fields(docs, tenants)
     logs = fields.where(F.col("_id").startswith(PURGE_PREFIX)).select(
         "partner_name", "doc", F.col("_id").alias("doc_id")
     ).distinct()

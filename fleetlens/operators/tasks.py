@@ -7,13 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.jsonpaths import as_long, fingerprint, with_top_fields
+from fleetlens.functions.jsonpaths import as_long
 from fleetlens.functions.timecols import epoch_ms_to_date
 from fleetlens.operators.windows import task_cutoff_ms
 from fleetlens.params import DEFAULT_AS_OF
-from fleetlens.sources.tenancy import tenant_scan, with_short_name
+from fleetlens.sources.docfields import ensure_fields
+from fleetlens.sources.tenancy import with_short_name
 
-TASK_FIELDS = ["type", "user", "state", "authoredOn", "emission"]
 
 # Task states counted by the reports, as written in task documents (case-sensitive).
 STATES = {"ready": "Ready", "draft": "Draft", "cancelled": "Cancelled", "completed": "Completed", "failed": "Failed"}
@@ -22,25 +22,24 @@ STATES = {"ready": "Ready", "draft": "Draft", "cancelled": "Cancelled", "complet
 def task_rows(docs: DataFrame, tenants: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Distinct task documents of active tenants inside the report window.
 
-    Columns: partner_name, user, task, state, day. Documents are parsed once; exact repeats
-    are removed by content digest after the type and time filters, so only the surviving
-    tasks are shuffled, as digests rather than whole documents.
+    Columns: partner_name, user, task, state, day. ``docs`` is the raw store or its
+    ``doc_fields``. Exact repeats are removed by content digest after the type and time
+    filters, so only the surviving tasks are shuffled, as digests rather than documents.
     """
-    return dedupe_tasks(task_candidates(tenant_scan(docs, tenants, distinct=False), as_of))
+    return dedupe_tasks(task_candidates(ensure_fields(docs, tenants), as_of))
 
 
-def task_candidates(docs: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Task documents in the window, with a content digest: partner_name, user, task, state,
-    authored_ms, fp. Row-local; works on a batch or a stream."""
+def task_candidates(fields: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Task documents in the window from document fields (``doc_fields``): partner_name,
+    user, task, state, authored_ms, fp. Row-local; works on a batch or a stream."""
     cutoff = task_cutoff_ms(as_of)
-    fields = with_top_fields(docs, "doc", TASK_FIELDS, ["partner_name", "doc"])
     return fields.where(F.col("type") == "task").select(
         "partner_name",
         "user",
         F.get_json_object("emission", "$.title").alias("task"),
         "state",
         as_long(F.col("authoredOn")).alias("authored_ms"),
-        fingerprint("partner_name", "doc").alias("fp"),
+        "fp",
     ).where(F.col("authored_ms") >= F.lit(cutoff))
 
 

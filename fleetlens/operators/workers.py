@@ -7,12 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.jsonpaths import with_top_fields
+from fleetlens.sources.docfields import ensure_fields
 from fleetlens.operators.windows import lapsed_range
 from fleetlens.params import DEFAULT_AS_OF
 from fleetlens.sources.tenancy import tenant_scan
 
-SYNC_FIELDS = ["type", "doc_id", "latest_replication_date", "name", "contact_id"]
 
 
 def worker_last_sync(forms: DataFrame, docs: DataFrame, tenants: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -22,7 +21,7 @@ def worker_last_sync(forms: DataFrame, docs: DataFrame, tenants: DataFrame, as_o
     worker, and only then join the (small) user-settings docs on the worker's contact id.
     Maxima and group keys ignore exact repeats, so no de-duplication pass is needed.
     """
-    parsed = with_top_fields(tenant_scan(docs, tenants, distinct=False), "doc", SYNC_FIELDS, ["partner_name"])
+    parsed = ensure_fields(docs, tenants)
     info = parsed.where(
         (F.col("type") == "info")
         & F.col("latest_replication_date").isNotNull()

@@ -18,9 +18,10 @@ from pyspark.sql import types as T
 
 from fleetlens.functions.timecols import epoch_ms_to_date
 from fleetlens.operators.tasks import STATES, task_candidates
+from fleetlens.sources.docfields import doc_fields
 from fleetlens.params import DEFAULT_AS_OF
 from fleetlens.sources.tables import SCHEMAS
-from fleetlens.sources.tenancy import active_tenants, with_short_name
+from fleetlens.sources.tenancy import with_short_name
 
 KEY = ["partner_name", "task", "day"]
 
@@ -30,8 +31,7 @@ def start_tasks_by_state_stream(
     as_of: datetime = DEFAULT_AS_OF, files_per_batch: int = 100, available_now: bool = True,
 ):
     docs = spark.readStream.schema(SCHEMAS["docs"]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    active = active_tenants(tenants).select("partner_name")
-    tasks = task_candidates(docs.join(active, "partner_name", "left_semi"), as_of)
+    tasks = task_candidates(doc_fields(docs, tenants), as_of)
     distinct = tasks.dropDuplicates(["partner_name", "fp"])
     counts = distinct.groupBy("partner_name", "task", epoch_ms_to_date(F.col("authored_ms")).alias("day")).agg(
         *[F.count_if(F.col("state") == F.lit(v)).alias(k) for k, v in STATES.items()])
