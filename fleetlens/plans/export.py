@@ -8,22 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators.feeds import FEED_GAUGES, metric_samples
 from fleetlens.params import DEFAULT_AS_OF
-from fleetlens.plans import jobs
-from fleetlens.plans.storage import publish
+from fleetlens.plans.reports import feed_builders, report_builders
+from fleetlens.plans.storage import new_run_id, publish
+from fleetlens.sources.docfields import doc_fields
+from fleetlens.sources.tables import Tables
 
 SAMPLES_TABLE = "metric_samples"
 
 
-def all_samples(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def all_samples(t: Tables, fields: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Union of every feed's samples; metric names are '<feed without feed_>_<gauge>'."""
+    build = feed_builders(t, report_builders(t, fields, as_of), as_of)
     out = None
     for feed, gauges in FEED_GAUGES.items():
-        s = metric_samples(jobs.run_feed(spark, tables_dir, feed, as_of), feed.removeprefix("feed_"), gauges)
+        s = metric_samples(build[feed](), feed.removeprefix("feed_"), gauges)
         out = s if out is None else out.unionByName(s)
     return out
 
 
 def metrics_export(spark: SparkSession, tables_dir: str, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Write the whole sample table for this run (a new published version) and return it."""
-    path = publish(spark, root, SAMPLES_TABLE, all_samples(spark, tables_dir, as_of))
+    """Compute every feed for ``as_of`` and write the whole sample table as a new published
+    version under ``root``; returns it. The document store is parsed once for the run."""
+    t = Tables(spark, tables_dir)
+    fields_path = f"{root.rstrip('/')}/_work/doc_fields/run={new_run_id()}"
+    doc_fields(t.docs, t.tenants).write.mode("errorifexists").parquet(fields_path)
+    path = publish(spark, root, SAMPLES_TABLE, all_samples(t, spark.read.parquet(fields_path), as_of))
     return spark.read.parquet(path)

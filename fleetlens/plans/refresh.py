@@ -13,9 +13,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from fleetlens.operators import checks, records, snapshots, tasks, telemetry, workers
+from fleetlens.operators import checks
 from fleetlens.params import DEFAULT_AS_OF, DEFAULT_PREFIX
 from fleetlens.plans import jobs
+from fleetlens.plans.reports import report_builders
 from fleetlens.plans.storage import new_run_id, publish, read_published, utc_now
 from fleetlens.sources.docfields import doc_fields
 from fleetlens.sources.tables import Tables
@@ -36,31 +37,6 @@ AUDIT_SCHEMA = T.StructType([
 ])
 
 
-def _builders(spark: SparkSession, t: Tables, fields: DataFrame, as_of: datetime, warehouse: str, prefix: str) -> dict:
-    """Report name -> builder. Document reports share ``fields``, parsed once for the run."""
-    return {
-        "sentinel_backlog": lambda: snapshots.sentinel_backlog(t.snapshots, t.urls),
-        "messaging_daily": lambda: snapshots.messaging_daily(t.snapshots, t.urls),
-        "users_replication_limit": lambda: snapshots.users_replication_limit(t.snapshots, t.urls),
-        "datasource_refresh": lambda: snapshots.datasource_refresh(t.snapshots, t.urls),
-        "worker_last_sync": lambda: workers.worker_last_sync(t.forms, fields, t.tenants, as_of),
-        "worker_engagement": lambda: workers.worker_engagement(
-            read_published(spark, warehouse, prefix + "worker_last_sync"), as_of),
-        "invalid_docs": lambda: records.invalid_docs(fields, t.tenants, as_of),
-        "invalid_doc_errors": lambda: records.invalid_doc_errors(fields, t.tenants, as_of),
-        "feedback_docs": lambda: records.feedback_docs(t.meta, t.tenants),
-        "form_completions": lambda: telemetry.form_completions(t.metrics, t.tenants, as_of),
-        "initial_replications": lambda: telemetry.initial_replications(t.devices, t.tenants, as_of),
-        "purge_logs": lambda: records.purge_logs(fields, t.tenants, as_of),
-        "replication_by_status": lambda: telemetry.replication_by_status(t.metrics, t.tenants, as_of),
-        "replication_failure_reasons": lambda: telemetry.replication_failure_reasons(t.metrics, t.tenants, as_of),
-        "tasks_by_state": lambda: tasks.tasks_by_state(fields, t.tenants, as_of),
-        "tasks_by_user": lambda: tasks.tasks_by_user(fields, t.tenants, as_of),
-        "outdated_browsers": lambda: telemetry.outdated_browsers(t.devices, t.meta, t.tenants),
-        "low_disk_users": lambda: telemetry.low_disk_users(t.devices, t.tenants),
-    }
-
-
 def report_refresh(
     spark: SparkSession, tables_dir: str, warehouse: str, audit_path: str,
     as_of: datetime = DEFAULT_AS_OF, prefix: str = DEFAULT_PREFIX,
@@ -76,7 +52,9 @@ def report_refresh(
     # the shared folder (cutting lineage) and read by every document report.
     fields_path = f"{warehouse.rstrip('/')}/_work/doc_fields/run={run_id}"
     doc_fields(t.docs, t.tenants).write.mode("errorifexists").parquet(fields_path)
-    build = _builders(spark, t, spark.read.parquet(fields_path), as_of, warehouse, prefix)
+    build = report_builders(
+        t, spark.read.parquet(fields_path), as_of,
+        last_sync=lambda: read_published(spark, warehouse, prefix + "worker_last_sync"))
     audit = []
     for name in STORED_REPORTS:
         start, t0 = utc_now(), time.monotonic()
