@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.jsonpaths import as_double, as_long, parse_text, with_top_fields
+from fleetlens.functions.jsonpaths import as_double, as_long, fingerprint, parse_text, with_top_fields
 from fleetlens.functions.timecols import epoch_ms_to_date, local_instant, ntz, utc_instant
 from fleetlens.operators.windows import first_record_day, purge_cutoff
 from fleetlens.params import DEFAULT_AS_OF
@@ -92,15 +92,18 @@ FEEDBACK_META = {"time": None, "source": None, "user": {"name": None}}
 def feedback_docs(meta: DataFrame, tenants: DataFrame) -> DataFrame:
     """One row per feedback document with a displayable ``<pre>`` detail."""
     fields = with_top_fields(tenant_scan(meta, tenants, distinct=False), "doc", FEEDBACK_FIELDS, ["partner_name", "doc"])
-    fb = fields.where(F.col("type") == "feedback").distinct()
+    fb = fields.where(F.col("type") == "feedback")
     message = F.get_json_object("doc", "$.info.message")
     detail = F.concat(F.lit("<pre>"), F.coalesce(message, F.col("info"), F.lit("")), F.lit("</pre>"))
     m = parse_text("meta", FEEDBACK_META)
-    return fb.select(
+    rows = fb.select(
         "partner_name",
         F.col("_id").alias("uuid"),
         m["user"]["name"].alias("username"),
         local_instant(m["time"]).alias("reported"),
         m["source"].alias("source"),
         detail.alias("detail"),
+        fingerprint("partner_name", "doc").alias("fp"),
     )
+    # Exact repeats share a digest; the documents themselves are not shuffled.
+    return rows.distinct().drop("fp")
