@@ -138,23 +138,32 @@ def sentinel_backlog(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
 def messaging_daily(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
     """Daily messaging states, replication-limit users and document growth per partner.
 
-    The document-count delta is taken against the instance's previous monitoring snapshot
-    (``lag`` over the instance's series) before the daily pick of the earliest snapshot.
+    The delta of a day's earliest snapshot is taken against the instance's previous monitoring
+    snapshot, which is the last snapshot of the instance's previous scraped day. So the
+    snapshots are first reduced per instance and day (first and last, map-side aggregates), and
+    ``lag`` runs over those daily rows only: a very busy instance never puts its raw snapshot
+    series into one window partition. Snapshots without ``created`` sort last, as one day.
     """
     mon = monitoring(snapshots).join(instances(urls), "url_id").select(
         "url_id", "id", "created", F.col("partner_or_url").alias("partner_name"),
+        F.to_date("created").alias("reported"),
         long_or_zero(F.col("j.couchdb.core.doc_count")).alias("doc_count"),
         *[long_or_zero(F.col(f"j.messaging.outgoing.state.{k}")).alias(k) for k in STATE_KEYS],
         long_or_zero(F.col("j.replication_limit.count")).alias("users_past_replication_limit"),
     )
-    series = Window.partitionBy("url_id").orderBy(F.col("created").asc_nulls_last(), F.col("id"))
-    with_delta = mon.withColumn(
-        "delta_of_doc", F.col("doc_count") - F.lag("doc_count", 1, 0).over(series)
+    per_instance_day = mon.groupBy("url_id", "partner_name", "reported").agg(
+        F.min(F.struct("created", "id", "doc_count", *STATE_KEYS, "users_past_replication_limit")).alias("first"),
+        F.max(F.struct("created", "id", "doc_count")).alias("last"),
     )
-    daily = with_delta.groupBy("partner_name", F.to_date("created").alias("reported")).agg(
+    days = Window.partitionBy("url_id").orderBy(F.col("reported").asc_nulls_last())
+    with_delta = per_instance_day.withColumn(
+        "delta_of_doc", F.col("first.doc_count") - F.lag("last.doc_count", 1, 0).over(days))
+    daily = with_delta.groupBy("partner_name", "reported").agg(
         F.min(F.struct(
-            F.col("created").isNull().alias("undated"), "created", "id", *STATE_KEYS,
-            "users_past_replication_limit", "delta_of_doc",
+            F.col("first.created").alias("created"), F.col("first.id").alias("id"),
+            *[F.col(f"first.{k}").alias(k) for k in STATE_KEYS],
+            F.col("first.users_past_replication_limit").alias("users_past_replication_limit"),
+            "delta_of_doc",
         )).alias("r")
     )
     return daily.select(
