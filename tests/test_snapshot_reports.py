@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from fleetlens.operators import feeds, fleet, snapshots
 from fleetlens.sources.tables import SCHEMAS
@@ -161,3 +161,52 @@ def test_snapshot_validation_reasons(spark):
     ])
     got = {r.id: r.reason for r in snapshots.snapshot_validation(s, urls_df(spark)).collect()}
     assert got == {1: "unknown_url", 2: "unknown_doctype", 3: "bad_json", 4: "bad_shape", 5: "bad_shape", 6: "no_created"}
+
+
+def test_fleet_changes_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows, n = [], 0
+    for url_id in (1, 2):
+        for _ in range(120):
+            n += 1
+            created = datetime(2024, 1, 1) + timedelta(hours=rnd.randrange(0, 24 * 150))
+            if rnd.random() < 0.5:
+                revs = rnd.choice([rnd.randrange(0, 20), "n/a", None])
+                rows.append((n, url_id, "analysis", created, {"appSettingRevs": revs, "formRevs": rnd.randrange(0, 9)}))
+            else:
+                rows.append((n, url_id, "monitoring", created, mon(rnd.choice(["3.9.0", "3.10.1", "4.1", "x", "3.9"]))))
+    got = {(r.url_id, r.month): (r.deployments, r.form_changes, r.upgraded) for r in fleet.fleet_changes(snap(spark, rows)).collect()}
+
+    def parts(app):
+        if not app[0].isdigit():
+            return None
+        f = (app.split(".") + ["", "", ""])[:3]
+        return [int("".join(c for c in x[:len(x) - len(x.lstrip("0123456789"))]) or 0) for x in f]
+
+    want = {}
+    for url_id in (1, 2):
+        series = sorted((r for r in rows if r[1] == url_id), key=lambda r: (r[3], r[0]))
+        last = {"a": None, "f": None, "v": None}
+        for r in series:
+            month = date(r[3].year, r[3].month, 1)
+            d, f, u = want.get((url_id, month), (0, 0, False))
+            if r[2] == "analysis":
+                a = r[4]["appSettingRevs"] if isinstance(r[4]["appSettingRevs"], int) else None
+                if a is not None and last["a"] is not None and a > last["a"]:
+                    d += 1
+                if a is not None:
+                    last["a"] = a
+                fr = r[4]["formRevs"]
+                if last["f"] is not None and fr > last["f"]:
+                    f += 1
+                last["f"] = fr
+            else:
+                p = parts(r[4]["version"]["app"])
+                if p is not None and last["v"] is not None and p > last["v"]:
+                    u = True
+                if p is not None:
+                    last["v"] = p
+            want[(url_id, month)] = (d, f, u)
+    assert got == want
