@@ -307,3 +307,8 @@ def key_violations(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAU
 def snapshot_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return snapshots.snapshot_validation(t.snapshots, t.urls)
+
+
+def monitoring_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return fleet.monitoring_monthly(t.snapshots, t.urls)
