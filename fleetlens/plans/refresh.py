@@ -18,7 +18,8 @@ from fleetlens.params import DEFAULT_AS_OF, DEFAULT_PREFIX
 from fleetlens.plans import jobs
 from fleetlens.plans.reports import report_builders
 from fleetlens.plans.storage import new_run_id, publish, read_published, utc_now
-from fleetlens.sources.docfields import doc_fields
+from fleetlens.sources.docfields import LANDED_REPORT_TYPES, doc_fields
+from fleetlens.sources.landing import landed_docs
 from fleetlens.sources.tables import Tables
 
 # Reports kept as stored tables, in refresh order (worker_engagement reads the
@@ -39,10 +40,13 @@ AUDIT_SCHEMA = T.StructType([
 
 def report_refresh(
     spark: SparkSession, tables_dir: str, warehouse: str, audit_path: str,
-    as_of: datetime = DEFAULT_AS_OF, prefix: str = DEFAULT_PREFIX,
+    as_of: datetime = DEFAULT_AS_OF, prefix: str = DEFAULT_PREFIX, landed_path: str | None = None,
 ) -> DataFrame:
     """Recompute every stored report for ``as_of``, replace it, and append audit rows.
 
+    With ``landed_path`` (a ``docs_landing`` output) the document reports read only the
+    landed partitions of the types they use instead of the raw store.
+
     After the refresh the declared report keys are checked; duplicates are published as the
     ``<prefix>key_violations`` table. Returns this run's audit rows.
     """
@@ -51,7 +55,8 @@ def report_refresh(
     # The document store is read and parsed once per run; the reduced fields are written to
     # the shared folder (cutting lineage) and read by every document report.
     fields_path = f"{warehouse.rstrip('/')}/_work/doc_fields/run={run_id}"
-    doc_fields(t.docs, t.tenants).write.mode("errorifexists").parquet(fields_path)
+    docs = t.docs if landed_path is None else landed_docs(spark, landed_path, LANDED_REPORT_TYPES)
+    doc_fields(docs, t.tenants).write.mode("errorifexists").parquet(fields_path)
     build = report_builders(
         t, spark.read.parquet(fields_path), as_of,
         last_sync=lambda: read_published(spark, warehouse, prefix + "worker_last_sync"))

@@ -22,6 +22,8 @@ DOC_FIELDS = [
 ]
 REPORTED_TYPES = ["task", "data_record", "info", "user-settings"]
 PURGE_PREFIX = "purgelog:"
+# Landed document types the reports read (purge logs land under their own type).
+LANDED_REPORT_TYPES = REPORTED_TYPES + ["purgelog"]
 
 
 def doc_fields(docs: DataFrame, tenants: DataFrame) -> DataFrame:

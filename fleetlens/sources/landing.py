@@ -63,3 +63,15 @@ def read_landed(spark: SparkSession, landed_path: str) -> DataFrame:
     """The landed table with its declared types (partition values are not type-inferred)."""
     return spark.read.schema(LANDED_SCHEMA).parquet(landed_path).select(
         "partner_name", "doc_id", "doc_type", "day", "doc")
+
+
+def landed_docs(spark: SparkSession, landed_path: str, doc_types: list[str] | None = None) -> DataFrame:
+    """The landed store as (partner_name, doc) rows, optionally only some document types.
+
+    The type filter is a partition filter, so the scan skips every other type's files; the
+    result can be passed to any report that takes the raw store.
+    """
+    df = read_landed(spark, landed_path)
+    if doc_types is not None:
+        df = df.where(F.col("doc_type").isin(*doc_types))
+    return df.select("partner_name", "doc")

@@ -78,3 +78,13 @@ def test_metrics_export_writes_full_table(spark, data_root, tmp_dir):
     metrics = {r.metric.rsplit("_", 1)[0] for r in out.select("metric").distinct().collect()}
     assert any(m.startswith("tasks_by_state") for m in metrics)
     assert out.where("value IS NULL").count() == 0
+
+
+def test_refresh_from_landed_docs_equals_raw(spark, data_root, tmp_dir):
+    tables = f"{data_root}/sf0.001"
+    landing.land_docs(spark, spark.read.schema(SCHEMAS["docs"]).parquet(f"{tables}/docs.parquet"),
+                      f"{tmp_dir}/landed", f"{tmp_dir}/q")
+    refresh.report_refresh(spark, tables, f"{tmp_dir}/wh", f"{tmp_dir}/audit", landed_path=f"{tmp_dir}/landed")
+    for name in ["tasks_by_user", "invalid_doc_errors", "purge_logs", "worker_last_sync"]:
+        stored = read_published(spark, f"{tmp_dir}/wh", "fleetmon_" + name)
+        assert normalize(spark_rows(stored)) == normalize(spark_rows(getattr(jobs, name)(spark, tables))), name
