@@ -17,7 +17,7 @@ from fleetlens.operators import checks
 from fleetlens.params import DEFAULT_AS_OF, DEFAULT_PREFIX
 from fleetlens.plans import jobs
 from fleetlens.plans.reports import report_builders
-from fleetlens.plans.storage import new_run_id, publish, read_published, utc_now
+from fleetlens.plans.storage import new_run_id, publish_versions, utc_now, write_version
 from fleetlens.sources.docfields import LANDED_REPORT_TYPES, doc_fields
 from fleetlens.sources.landing import landed_docs
 from fleetlens.sources.tables import Tables
@@ -44,6 +44,10 @@ def report_refresh(
 ) -> DataFrame:
     """Recompute every stored report for ``as_of``, replace it, and append audit rows.
 
+    Every report is written as a new version first; the set is then published with one
+    manifest append, so readers move from the previous set of reports to the new one at once
+    (and a failed run publishes nothing).
+
     With ``landed_path`` (a ``docs_landing`` output) the document reports read only the
     landed partitions of the types they use instead of the raw store.
 
@@ -57,19 +61,21 @@ def report_refresh(
     fields_path = f"{warehouse.rstrip('/')}/_work/doc_fields/run={run_id}"
     docs = t.docs if landed_path is None else landed_docs(spark, landed_path, LANDED_REPORT_TYPES)
     doc_fields(docs, t.tenants).write.mode("errorifexists").parquet(fields_path)
+    written: dict[str, str] = {}
     build = report_builders(
         t, spark.read.parquet(fields_path), as_of,
-        last_sync=lambda: read_published(spark, warehouse, prefix + "worker_last_sync"))
+        last_sync=lambda: spark.read.parquet(written[prefix + "worker_last_sync"]))
     audit = []
     for name in STORED_REPORTS:
         start, t0 = utc_now(), time.monotonic()
-        publish(spark, warehouse, prefix + name, build[name](), run_id)
+        written[prefix + name] = write_version(warehouse, prefix + name, build[name](), run_id)
         audit.append((prefix + name, "R", start, max(time.monotonic() - t0, 0.0)))
     violations = None
     for name, keys in jobs.REPORT_KEYS.items():
-        v = checks.key_violations(read_published(spark, warehouse, prefix + name), name, keys)
+        v = checks.key_violations(spark.read.parquet(written[prefix + name]), name, keys)
         violations = v if violations is None else violations.unionByName(v)
-    publish(spark, warehouse, prefix + "key_violations", violations, run_id)
+    written[prefix + "key_violations"] = write_version(warehouse, prefix + "key_violations", violations, run_id)
+    publish_versions(spark, warehouse, written)
     rows = spark.createDataFrame(audit, AUDIT_SCHEMA)
     rows.coalesce(1).write.mode("append").parquet(audit_path)
     return rows

@@ -61,12 +61,25 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
+def write_version(root: str, table: str, df: DataFrame, run_id: str) -> str:
+    """Write ``df`` as a new, not yet published, version of ``table``; returns its path."""
+    path = f"{root.rstrip('/')}/{table}/run={run_id}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def publish_versions(spark: SparkSession, root: str, paths: dict[str, str]) -> None:
+    """Make written versions current, all in one manifest append (one file commit), so readers
+    switch to the whole set together."""
+    now = utc_now()
+    entries = spark.createDataFrame([(table, path, now) for table, path in paths.items()], MANIFEST_SCHEMA)
+    entries.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{MANIFEST}")
+
+
 def publish(spark: SparkSession, root: str, table: str, df: DataFrame, run_id: str | None = None) -> str:
     """Write ``df`` as a new version of ``table`` under ``root`` and record it in the manifest."""
-    path = f"{root.rstrip('/')}/{table}/run={run_id or new_run_id()}"
-    df.write.mode("errorifexists").parquet(path)
-    entry = spark.createDataFrame([(table, path, utc_now())], MANIFEST_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{MANIFEST}")
+    path = write_version(root, table, df, run_id or new_run_id())
+    publish_versions(spark, root, {table: path})
     return path
 
 
