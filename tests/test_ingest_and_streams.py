@@ -19,14 +19,14 @@ from tests.test_profile_and_scrapes import good_scrape, reply, responses_df, url
 def test_checkpoint_ingest_first_write_wins_and_rerun_is_noop(spark, tmp_dir):
     tenants = spark.createDataFrame([("p1", "P", "Active"), ("p2", "Q", "Inactive")], SCHEMAS["tenants"])
     progress = spark.createDataFrame([
-        ("p1", "120-abc", "host/medic"), ("p1", "130-zz", "host/medic"), ("p1", "0", "host/x"),
-        ("p1", "x-1", "host/y"), ("p1", "7", "bare"), ("p2", "5-a", "host/medic"),
+        ("p1", "120-abc", "host/core"), ("p1", "130-zz", "host/core"), ("p1", "0", "host/x"),
+        ("p1", "x-1", "host/y"), ("p1", "7", "bare"), ("p2", "5-a", "host/core"),
     ], SCHEMAS["progress"])
     table = f"{tmp_dir}/checkpoints"
     spark.createDataFrame([("p1", date(2024, 4, 30), 1, "old")], SCHEMAS["checkpoints"]).write.parquet(table)
     first = sorted(tuple(r) for r in ingest.checkpoint_ingest(spark, progress, tenants, table, f"{tmp_dir}/s").collect())
-    assert first == [("p1", date(2024, 4, 30), 7, ""), ("p1", date(2024, 4, 30), 120, "medic")]
-    changed = spark.createDataFrame([("p1", "999-q", "host/medic")], SCHEMAS["progress"])
+    assert first == [("p1", date(2024, 4, 30), 7, ""), ("p1", date(2024, 4, 30), 120, "core")]
+    changed = spark.createDataFrame([("p1", "999-q", "host/core")], SCHEMAS["progress"])
     assert ingest.checkpoint_ingest(spark, changed, tenants, table, f"{tmp_dir}/s").count() == 0
     stored = spark.read.parquet(table)
     assert stored.count() == 3 and stored.groupBy("partner_name", "created", "source").count().where("count > 1").count() == 0
