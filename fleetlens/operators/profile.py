@@ -106,19 +106,31 @@ REV_METRICS = ["appSettingRevs", "formRevs"]
 
 
 def with_profile(p: DataFrame) -> DataFrame:
-    """Add every profile metric to ``profiled_scrapes`` rows (plus helper arrays)."""
+    """Add every profile metric to ``profiled_scrapes`` rows (plus helper arrays).
+
+    Two projections: the first derives the live users, offline roles, permission list and
+    kept forms of each row; the second every metric from them. Few, wide projections keep
+    plan analysis cheap for these large expressions.
+    """
     sv = F.col("sv")
-    p = p.withColumn("users", live_users(F.col("users_v")))
-    p = p.withColumn("offline_roles", F.map_keys(F.map_filter(
-        F.coalesce(vget(sv, "$.roles", "map<string,variant>"), F.create_map().cast("map<string,variant>")),
-        lambda k, v: truthy(vget(v, "$.offline")))))
-    p = p.withColumn("perm_list", permission_list(sv))
     form_rows = F.coalesce(vget(F.col("forms_v"), "$.rows", "array<variant>"), F.array().cast("array<variant>"))
     kept_forms = F.filter(form_rows, lambda e: ~F.coalesce(
         vget(e, "$.id", "string").endswith(TOMBSTONE_SUFFIX), F.lit(False)))
-    p = p.withColumn("kept_forms", F.when(F.col("has_forms") & F.col("forms_v").isNotNull(), kept_forms))
+    p = p.select(
+        "*",
+        live_users(F.col("users_v")).alias("users"),
+        F.map_keys(F.map_filter(
+            F.coalesce(vget(sv, "$.roles", "map<string,variant>"), F.create_map().cast("map<string,variant>")),
+            lambda k, v: truthy(vget(v, "$.offline")))).alias("offline_roles"),
+        permission_list(sv).alias("perm_list"),
+        F.when(F.col("has_forms") & F.col("forms_v").isNotNull(), kept_forms).alias("kept_forms"),
+    )
     users = F.col("users")
+    kept = F.col("kept_forms")
     rules = vget(sv, "$.tasks.rules")
+    contact_forms = F.size(F.filter(kept, lambda e: F.coalesce(
+        vget(e, "$.id", "string").startswith(CONTACT_FORM_PREFIX), F.lit(False)))).cast("bigint")
+    transitions = vget(sv, "$.transitions", "map<string,variant>")
     metrics = {
         "numberOfUsers": F.size(users).cast("bigint"),
         "numberOfRoles": F.size(F.array_distinct(F.array_compact(F.flatten(
@@ -138,23 +150,18 @@ def with_profile(p: DataFrame) -> DataFrame:
         "countOfJsonSchedules": F.nullif(_array_len(vget(sv, "$.schedules")), F.lit(0)),
         "countOfJsonForms": _key_count(vget(sv, "$.forms")),
         "countOfOutboundPushes": F.nullif(_key_count(vget(sv, "$.outbound")), F.lit(0)),
-        "numberOfContactForms": F.size(F.filter("kept_forms", lambda e: F.coalesce(
-            vget(e, "$.id", "string").startswith(CONTACT_FORM_PREFIX), F.lit(False)))).cast("bigint"),
+        "numberOfContactForms": F.when(kept.isNotNull(), contact_forms),
+        "numberOfAppForms": F.when(kept.isNotNull(), (F.size(kept) - contact_forms).cast("bigint")),
         "appSettingRevs": rev_number(vget(F.col("doc_v"), "$._rev", "string")),
-        "formRevs": F.aggregate("kept_forms", F.lit(0).cast("bigint"),
+        "formRevs": F.aggregate(kept, F.lit(0).cast("bigint"),
                                 lambda acc, e: acc + rev_number(vget(e, "$.value.rev", "string"))),
+        "permission_users": F.transform("perm_list", lambda q: F.struct(
+            q["name"].alias("permission"), _holders(users, q["roles"]).alias("users"))),
+        "transition_map": F.transform_values(
+            F.coalesce(transitions, F.create_map().cast("map<string,variant>")),
+            lambda k, v: truthy(v) & ~truthy(vget(v, "$.disable"))),
     }
-    p = p.withColumns(metrics)
-    p = p.withColumn("numberOfAppForms", (F.size("kept_forms") - F.col("numberOfContactForms")).cast("bigint"))
-    p = p.withColumn("numberOfContactForms", F.when(F.col("kept_forms").isNotNull(), F.col("numberOfContactForms")))
-    p = p.withColumn("numberOfAppForms", F.when(F.col("kept_forms").isNotNull(), F.col("numberOfAppForms")))
-    p = p.withColumn("permission_users", F.transform("perm_list", lambda q: F.struct(
-        q["name"].alias("permission"), _holders(users, q["roles"]).alias("users"))))
-    transitions = vget(sv, "$.transitions", "map<string,variant>")
-    p = p.withColumn("transition_map", F.transform_values(
-        F.coalesce(transitions, F.create_map().cast("map<string,variant>")),
-        lambda k, v: truthy(v) & ~truthy(vget(v, "$.disable"))))
-    return p
+    return p.select("*", *[c.alias(n) for n, c in metrics.items()])
 
 
 def profiles(responses: DataFrame, urls: DataFrame) -> DataFrame:

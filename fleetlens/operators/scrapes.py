@@ -75,11 +75,11 @@ def with_parsed_replies(scrapes: DataFrame) -> DataFrame:
 
     Later steps only reference these columns, so each body is parsed once per scrape.
     """
-    s = scrapes.withColumns({f"{e}_v": F.try_parse_json(F.col(f"{e}.body")) for e in JSON_REPLIES})
-    s = s.withColumn("settings_doc", settings_doc_text())
-    s = s.withColumn("doc_v", F.when(F.col("settings_doc") == F.col("settings.body"), parsed("settings"))
-                     .when(F.col("settings_doc").isNotNull(), parsed("design_doc")))
-    return s.withColumn("sv", settings_body(F.col("doc_v")))
+    s = scrapes.select("*", *[F.try_parse_json(F.col(f"{e}.body")).alias(f"{e}_v") for e in JSON_REPLIES])
+    s = s.select("*", settings_doc_text().alias("settings_doc"))
+    s = s.select("*", F.when(F.col("settings_doc") == F.col("settings.body"), parsed("settings"))
+                 .when(F.col("settings_doc").isNotNull(), parsed("design_doc")).alias("doc_v"))
+    return s.select("*", settings_body(F.col("doc_v")).alias("sv"))
 
 
 def prepared_scrapes(responses: DataFrame, urls: DataFrame, how: str = "left") -> DataFrame:
