@@ -118,14 +118,14 @@ def with_profile(p: DataFrame) -> DataFrame:
         vget(e, "$.id", "string").endswith(TOMBSTONE_SUFFIX), F.lit(False)))
     p = p.select(
         "*",
-        live_users(F.col("users_v")).alias("users"),
+        live_users(F.col("users_v")).alias("live_users"),
         F.map_keys(F.map_filter(
             F.coalesce(vget(sv, "$.roles", "map<string,variant>"), F.create_map().cast("map<string,variant>")),
             lambda k, v: truthy(vget(v, "$.offline")))).alias("offline_roles"),
         permission_list(sv).alias("perm_list"),
         F.when(F.col("has_forms") & F.col("forms_v").isNotNull(), kept_forms).alias("kept_forms"),
     )
-    users = F.col("users")
+    users = F.col("live_users")
     kept = F.col("kept_forms")
     rules = vget(sv, "$.tasks.rules")
     contact_forms = F.size(F.filter(kept, lambda e: F.coalesce(
@@ -170,7 +170,7 @@ def profiles(responses: DataFrame, urls: DataFrame) -> DataFrame:
 
 def user_roles(responses: DataFrame, urls: DataFrame) -> DataFrame:
     """Which live users hold which role, per profiled scrape (distinct pairs)."""
-    pairs = F.array_distinct(F.flatten(F.transform("users", lambda u: F.transform(
+    pairs = F.array_distinct(F.flatten(F.transform("live_users", lambda u: F.transform(
         u["roles"], lambda r: F.struct(r.alias("role"), u["id"].alias("user_id"))))))
     p = profiles(responses, urls)
     return p.select(*K, F.explode(pairs).alias("r")).where(F.col("r.role").isNotNull()).select(
