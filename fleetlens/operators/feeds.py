@@ -30,11 +30,13 @@ def _recent(col: str, as_of: datetime) -> Column:
     return F.col(col) >= F.lit(first_feed_day(as_of))
 
 
-def feed_failure_reasons(replication_failure_reasons: DataFrame, urls: DataFrame) -> DataFrame:
+def feed_failure_reasons(replication_failure_reasons: DataFrame, urls: DataFrame, ordered: bool = True) -> DataFrame:
+    """Failure counts per partner, instance and full reason metric; ordered by partner, then
+    count descending (``ordered=False`` skips the sort where order is not kept anyway)."""
     summed = replication_failure_reasons.groupBy("partner_name", F.col("metric").alias("failure_type")).agg(
         F.sum("count").cast("bigint").alias("count"))
-    return with_instance(summed, urls).select("partner_name", "instance", "failure_type", "count").orderBy(
-        F.col("partner_name").asc_nulls_last(), F.col("count").desc_nulls_first())
+    out = with_instance(summed, urls).select("partner_name", "instance", "failure_type", "count")
+    return out.orderBy(F.col("partner_name").asc_nulls_last(), F.col("count").desc_nulls_first()) if ordered else out
 
 
 def feed_replication_limit(users_replication_limit: DataFrame, urls: DataFrame) -> DataFrame:
@@ -43,10 +45,11 @@ def feed_replication_limit(users_replication_limit: DataFrame, urls: DataFrame)
     return with_instance(peak, urls).select("partner_name", "instance", "user_count")
 
 
-def feed_low_disk(low_disk_users: DataFrame, urls: DataFrame) -> DataFrame:
-    return with_instance(low_disk_users, urls).select(
-        "partner_name", "instance", "user_name", "free_storage_mb").distinct().orderBy(
-        F.col("free_storage_mb").asc_nulls_last())
+def feed_low_disk(low_disk_users: DataFrame, urls: DataFrame, ordered: bool = True) -> DataFrame:
+    """Distinct low-storage users per instance, least space first (unless ``ordered=False``)."""
+    out = with_instance(low_disk_users, urls).select(
+        "partner_name", "instance", "user_name", "free_storage_mb").distinct()
+    return out.orderBy(F.col("free_storage_mb").asc_nulls_last()) if ordered else out
 
 
 def feed_outdated_browsers(outdated_browsers: DataFrame, urls: DataFrame) -> DataFrame:

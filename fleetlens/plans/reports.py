@@ -44,13 +44,15 @@ def report_builders(t: Tables, fields: DataFrame, as_of: datetime,
     return b
 
 
-def feed_builders(t: Tables, reports: dict[str, Callable[[], DataFrame]], as_of: datetime) -> dict[str, Callable[[], DataFrame]]:
-    """Feed name -> builder, each from its report."""
+def feed_builders(t: Tables, reports: dict[str, Callable[[], DataFrame]], as_of: datetime,
+                  ordered: bool = False) -> dict[str, Callable[[], DataFrame]]:
+    """Feed name -> builder, each from its report. Feeds with a display order sort only when
+    ``ordered`` (samples keep no order, so the export skips those sorts)."""
     r, u = reports, t.urls
     return {
-        "feed_failure_reasons": lambda: feeds.feed_failure_reasons(r["replication_failure_reasons"](), u),
+        "feed_failure_reasons": lambda: feeds.feed_failure_reasons(r["replication_failure_reasons"](), u, ordered),
         "feed_replication_limit": lambda: feeds.feed_replication_limit(r["users_replication_limit"](), u),
-        "feed_low_disk": lambda: feeds.feed_low_disk(r["low_disk_users"](), u),
+        "feed_low_disk": lambda: feeds.feed_low_disk(r["low_disk_users"](), u, ordered),
         "feed_outdated_browsers": lambda: feeds.feed_outdated_browsers(r["outdated_browsers"](), u),
         "feed_feedback": lambda: feeds.feed_feedback(r["feedback_docs"](), u, as_of),
         "feed_replication_status": lambda: feeds.feed_replication_status(r["replication_by_status"](), u, as_of),
