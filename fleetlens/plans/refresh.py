@@ -8,6 +8,7 @@ either the previous or the new version, never a partial one. The audit log gets
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,7 @@ AUDIT_SCHEMA = T.StructType([
 def report_refresh(
     spark: SparkSession, tables_dir: str, warehouse: str, audit_path: str,
     as_of: datetime = DEFAULT_AS_OF, prefix: str = DEFAULT_PREFIX, landed_path: str | None = None,
+    concurrency: int = 4,
 ) -> DataFrame:
     """Recompute every stored report for ``as_of``, replace it, and append audit rows.
 
@@ -51,6 +53,10 @@ def report_refresh(
     With ``landed_path`` (a ``docs_landing`` output) the document reports read only the
     landed partitions of the types they use instead of the raw store.
 
+    Up to ``concurrency`` reports are computed at once (separate Spark jobs submitted from
+    driver threads), so small reports do not leave the cluster idle; worker_engagement waits
+    for the worker_last_sync it reads.
+
     After the refresh the declared report keys are checked; duplicates are published as the
     ``<prefix>key_violations`` table. Returns this run's audit rows.
     """
@@ -65,17 +71,24 @@ def report_refresh(
     build = report_builders(
         t, spark.read.parquet(fields_path), as_of,
         last_sync=lambda: spark.read.parquet(written[prefix + "worker_last_sync"]))
-    audit = []
-    for name in STORED_REPORTS:
+    audit: dict[str, tuple] = {}
+
+    def refresh_one(name: str) -> None:
         start, t0 = utc_now(), time.monotonic()
         written[prefix + name] = write_version(warehouse, prefix + name, build[name](), run_id)
-        audit.append((prefix + name, "R", start, max(time.monotonic() - t0, 0.0)))
+        audit[name] = (prefix + name, "R", start, max(time.monotonic() - t0, 0.0))
+
+    first = [n for n in STORED_REPORTS if n != "worker_engagement"]
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        for f in [pool.submit(refresh_one, n) for n in first]:
+            f.result()
+    refresh_one("worker_engagement")
     violations = None
     for name, keys in jobs.REPORT_KEYS.items():
         v = checks.key_violations(spark.read.parquet(written[prefix + name]), name, keys)
         violations = v if violations is None else violations.unionByName(v)
     written[prefix + "key_violations"] = write_version(warehouse, prefix + "key_violations", violations, run_id)
     publish_versions(spark, warehouse, written)
-    rows = spark.createDataFrame(audit, AUDIT_SCHEMA)
+    rows = spark.createDataFrame([audit[n] for n in STORED_REPORTS], AUDIT_SCHEMA)
     rows.coalesce(1).write.mode("append").parquet(audit_path)
     return rows
