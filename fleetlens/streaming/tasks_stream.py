@@ -1,9 +1,10 @@
 """Daily task-state counts kept current as tenant documents arrive.
 
 The stream removes exact repeats with streaming ``dropDuplicates`` on the document digest
-(state keyed by tenant and digest, so a repeat arriving in a later batch still counts once;
-documents may be arbitrarily late, so no watermark bounds it) and keeps running counts with a
-streaming aggregation. Each micro-batch appends the updated counts, tagged with its batch id,
+(state keyed by tenant and digest, so a repeat arriving in a later batch still counts once)
+and keeps running counts with a streaming aggregation. Documents may be arbitrarily late, so
+no watermark applies; the de-duplication state is bounded instead by the report window, since
+tasks authored before the window's start are dropped before it. Each micro-batch appends the updated counts, tagged with its batch id,
 to the stored table; the current count of a key is its row from the latest batch. Progress
 and state live in the checkpoint location, so a restart resumes where it stopped.
 """
