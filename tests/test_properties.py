@@ -50,3 +50,15 @@ def test_adding_a_tenant_does_not_change_another(spark, data_root):
     alone = normalize(spark_rows(tasks.tasks_by_state(only, tenants)))
     together = normalize(spark_rows(tasks.tasks_by_state(docs, tenants).where(F.col("partner_name") == first)))
     assert alone == together
+
+
+@pytest.mark.parametrize("name", ["config_profile", "datasource_refresh", "low_disk_users", "purge_logs", "fleet_summary"])
+def test_ansi_mode_does_not_matter(spark, data_root, name):
+    tables = f"{data_root}/odd"
+    strict = normalize(spark_rows(getattr(jobs, name)(spark, tables)))
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        lenient = normalize(spark_rows(getattr(jobs, name)(spark, tables)))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert lenient == strict
