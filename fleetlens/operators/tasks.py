@@ -14,7 +14,6 @@ from fleetlens.params import DEFAULT_AS_OF
 from fleetlens.sources.docfields import ensure_fields
 from fleetlens.sources.tenancy import with_short_name
 
-
 # Task states counted by the reports, as written in task documents (case-sensitive).
 STATES = {"ready": "Ready", "draft": "Draft", "cancelled": "Cancelled", "completed": "Completed", "failed": "Failed"}
 
