@@ -246,3 +246,28 @@ def snapshot_rows(responses: DataFrame, urls: DataFrame) -> DataFrame:
     )
     return p.select("url_id", "created", F.explode(docs).alias("d")).where(F.col("d.doc").isNotNull()).select(
         "url_id", F.col("d.doctype").alias("doctype"), "created", F.col("d.doc").alias("doc"))
+
+
+def instance_scrape_health(responses: DataFrame, urls: DataFrame) -> DataFrame:
+    """Per registered instance: how its scrapes have gone.
+
+    Columns: url_id, url, partner_name, scrapes (collected), last_scrape and last_status (the
+    latest scrape), last_ok (latest ok scrape, NULL if none) and failures_since_ok (scrapes
+    after last_ok, or all scrapes when none was ok, whose outcome is not ok). Two aggregates
+    over per-scrape outcomes; no window.
+    """
+    status = prepared_scrapes(responses, urls, "inner").select("url_id", "created", "outcome", "status")
+    per_instance = status.groupBy("url_id").agg(
+        F.count(F.lit(1)).alias("scrapes"),
+        F.max(F.struct("created", "status")).alias("last"),
+        F.max(F.when(F.col("outcome") == "ok", F.col("created"))).alias("last_ok"),
+    )
+    failures = status.join(per_instance.select("url_id", "last_ok"), "url_id").where(
+        (F.col("outcome") != "ok") & (F.col("last_ok").isNull() | (F.col("created") > F.col("last_ok")))
+    ).groupBy("url_id").agg(F.count(F.lit(1)).alias("failures_since_ok"))
+    registry = urls.select(F.col("id").alias("url_id"), "url", "partner_name")
+    return per_instance.join(failures, "url_id", "left").join(registry, "url_id").select(
+        "url_id", "url", "partner_name", "scrapes",
+        F.col("last.created").alias("last_scrape"), F.col("last.status").alias("last_status"),
+        "last_ok", F.coalesce("failures_since_ok", F.lit(0)).cast("bigint").alias("failures_since_ok"),
+    )

@@ -312,3 +312,8 @@ def snapshot_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monitoring_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return fleet.monitoring_monthly(t.snapshots, t.urls)
+
+
+def instance_scrape_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return scrapes.instance_scrape_health(t.responses, t.urls)

@@ -17,7 +17,7 @@ JOBS = [
     "scrape_targets", "scrape_status", "resolve_settings", "redact_settings", "snapshot_rows", "user_roles",
     "user_counts", "permission_users", "feature_flags", "config_sizes", "form_counts", "revision_counts",
     "transition_flags", "config_profile", "fleet_summary", "fleet_changes", "key_violations",
-    "metric_samples", "monitoring_monthly", *jobs.FEED_JOBS,
+    "metric_samples", "monitoring_monthly", "instance_scrape_health", *jobs.FEED_JOBS,
 ]
 KEYS = {
     "tasks_by_state": ["partner_name", "task", "day"],
@@ -37,6 +37,7 @@ KEYS = {
     "fleet_changes": ["url_id", "month"],
     "fleet_summary": ["dimension", "key"],
     "monitoring_monthly": ["url_id", "month"],
+    "instance_scrape_health": ["url_id"],
 }
 
 

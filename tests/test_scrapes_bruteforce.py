@@ -319,3 +319,23 @@ def test_approximate_percentiles_stay_within_rank_tolerance(spark, data_root):
             ranks = [i for i, x in enumerate(xs) if x == approx[k][p]]
             target = xs.index(e[p])
             assert ranks and min(abs(i - target) for i in ranks) <= tol
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_instance_scrape_health_matches_direct_computation(spark, data_root, folder):
+    tables_dir = f"{data_root}/{folder}"
+    t = Tables(spark, tables_dir)
+    status_of = {(r.url_id, r.created): (r.outcome, r.status) for r in scrapes.scrape_status(t.responses, t.urls).collect()}
+    urls, _ = scrapes_of(spark, tables_dir)
+    want = set()
+    for url_id, reg in urls.items():
+        mine = sorted((c, o, s) for (u, c), (o, s) in status_of.items() if u == url_id)
+        if not mine:
+            continue
+        oks = [c for c, o, _ in mine if o == "ok"]
+        last_ok = max(oks) if oks else None
+        fails = sum(1 for c, o, _ in mine if o != "ok" and (last_ok is None or c > last_ok))
+        last = max(mine, key=lambda x: (x[0], x[2]))
+        want.add((url_id, reg["url"], reg["partner_name"], len(mine), last[0], last[2], last_ok, fails))
+    got = {tuple(r) for r in scrapes.instance_scrape_health(t.responses, t.urls).collect()}
+    assert got == want
