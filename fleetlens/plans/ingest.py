@@ -42,7 +42,8 @@ def append_snapshots(spark: SparkSession, rows: DataFrame, log_path: str, stagin
     (
         spark.read.parquet(new_path)
         .withColumn("day", F.to_date("created"))
-        .repartition("doctype", "day")
+        # Few files per (doctype, day), with a busy day split by adaptive execution.
+        .hint("rebalance", "doctype", "day")
         .write.mode("append").partitionBy("doctype", "day").parquet(log_path)
     )
     stored = spark.read.schema(LOG_SCHEMA).parquet(log_path)
