@@ -226,3 +226,8 @@ def token_table(spark: SparkSession, tables: str) -> DataFrame:
     """Position, length and checksum of every document's tokens, read back from the token table."""
     documents = spark.read.parquet(f"{tables}/documents.parquet")
     return encode_documents(spark, documents).drop("token_ids")
+
+
+def tokenise(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
+    """The tokens of `documents` and their positions, after writing them as a token table."""
+    return encode_documents(spark, documents)
