@@ -149,9 +149,10 @@ def train(documents: DataFrame) -> Model:
     The starting values come from at most `START_DOCUMENTS` of them, picked by hash.
     """
     spark = documents.sparkSession
-    sample = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).orderBy(
-        F.xxhash64("doc_id"), "doc_id", "text").limit(START_DOCUMENTS)
-    model = starting_model([r["text"] for r in sample.collect()])
+    chosen = documents.select(F.col("doc_id").alias("chosen")).distinct().orderBy(
+        F.xxhash64("chosen"), "chosen").limit(START_DOCUMENTS)
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen"))
+    model = starting_model(sorted(r["text"] or "" for r in sample.collect()))
     for _ in range(PASSES):
         shared = spark.sparkContext.broadcast(tuple(model))
 

@@ -31,6 +31,8 @@ RANK_BLOCK = 512
 SEGMENT_TOKENS = 1 << 20
 #: Distinct pieces of text whose ids a task remembers.
 REMEMBERED = 400_000
+#: Pieces that are encoded as one text; the tokenizer is slower on longer ones.
+LINES = 200
 
 SEGMENT = (
     "part int, segment int, start_in_part long, tokens long, doc_ids array<long>, doc_tokens array<long>, "
@@ -83,14 +85,32 @@ class Encoder:
     """Encodes whole texts with a byte-level BPE tokenizer, each distinct piece of text once.
 
     Such a tokenizer never joins a space to what stands before it, so a text may be cut before
-    a space that has a visible ASCII character on either side. Pieces recur, whole texts don't.
+    a space that has a visible ASCII character on either side, and around a line feed that has one on
+    both. Pieces recur, whole texts don't.
     """
 
     def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.feed = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces, most of them as lines of one text: a line feed between a visible
+        character and a space is always a token of its own."""
+        lines = [p for p in pieces if not (p[p[0] == " " :] or " ")[0].isspace() and not p[-1].isspace() and "\n" not in p]
+        if lines:
+            texts = ["\n".join(lines[k : k + LINES]) for k in range(0, len(lines), LINES)]
+            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = np.concatenate([np.array([*f.ids, self.feed], np.uint32) for f in found])
+            ends = np.flatnonzero(ids == self.feed)
+            raw = ids.tobytes()
+            for line, start, end in zip(lines, [0, *(4 * ends[:-1] + 4).tolist()], (4 * ends).tolist()):
+                self.known[line] = raw[start:end]
+        others = [p for p in pieces if p not in self.known]
+        for piece, found in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False)):
+            self.known[piece] = np.array(found.ids, np.uint32).tobytes()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has."""
@@ -99,6 +119,8 @@ class Encoder:
         cut = np.zeros(len(data) + 1, bool)
         if len(data) > 2:
             cut[1:-2] = (data[1:-1] == 32) & (visible[:-2] | visible[2:])
+            feeds = np.flatnonzero((data[1:-1] == 10) & visible[:-2] & visible[2:]) + 1
+            cut[feeds] = cut[feeds + 1] = True
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         if len(cuts) < 2:
@@ -107,12 +129,10 @@ class Encoder:
         pieces = coded.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = [p for p in pieces if p not in self.known]
-        for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[piece] = found.ids
+        self._learn([p for p in pieces if p not in self.known])
         found = [self.known[p] for p in pieces]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        flat = np.frombuffer(b"".join(found), np.uint32)
         codes = coded.indices.to_numpy()
         lengths = sizes[codes]
         ends = np.cumsum(lengths)
