@@ -12,8 +12,8 @@ EPOCH = datetime(1970, 1, 1)
 
 
 def epoch_ms_to_date(ms: Column) -> Column:
-    """Epoch milliseconds (long) to their UTC date."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).cast("int"))
+    """Epoch milliseconds (long) to their UTC date; NULL beyond the range of dates."""
+    return F.date_from_unix_date(F.floor(ms / F.lit(MS_PER_DAY)).try_cast("int"))
 
 
 def epoch_ms(ts: datetime) -> int:

@@ -6,7 +6,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlens.functions.jsonpaths import as_double, as_long, fingerprint, parse_text, with_top_fields
 from fleetlens.functions.timecols import epoch_ms_to_date, local_instant, ntz, utc_instant
@@ -15,7 +14,6 @@ from fleetlens.params import DEFAULT_AS_OF
 from fleetlens.sources.docfields import ensure_fields
 from fleetlens.sources.tenancy import tenant_scan, with_short_name
 
-ERRORS_SCHEMA = T.ArrayType(T.StructType([T.StructField("code", T.StringType())]))
 
 
 def invalid_records(docs: DataFrame, tenants: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -52,10 +50,10 @@ def invalid_docs(docs: DataFrame, tenants: DataFrame, as_of: datetime = DEFAULT_
 def invalid_doc_errors(docs: DataFrame, tenants: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Daily count of validation errors by code; errors without a code count 0 under NULL."""
     errors = invalid_records(docs, tenants, as_of).select(
-        "partner_name", "day", F.explode(F.from_json("errors", ERRORS_SCHEMA)).alias("e")
+        "partner_name", "day", F.explode(F.from_json("errors", "array<string>")).alias("e")
     )
-    counts = errors.groupBy("partner_name", F.col("e.code").alias("code"), "day").agg(
-        F.count("e.code").alias("count")
+    counts = errors.groupBy("partner_name", F.get_json_object("e", "$.code").alias("code"), "day").agg(
+        F.count(F.get_json_object("e", "$.code")).alias("count")
     )
     return with_short_name(counts, tenants).select(
         "partner_name", "partner_short_name", "code", "day", "count"

@@ -75,7 +75,7 @@ def core_version(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
 COUCH_SCHEMA = T.StructType([
     T.StructField(
         "couchdb",
-        T.MapType(T.StringType(), T.StructType([T.StructField("update_sequence", T.StringType())])),
+        T.MapType(T.StringType(), T.StringType()),
     )
 ])
 
@@ -102,7 +102,7 @@ def replicator_backlog(checkpoints: DataFrame, urls: DataFrame, snapshots: DataF
     pairs = checkpoints.join(
         snaps, (checkpoints.partner_name == snaps.partner_name) & (checkpoints.created == snaps.day)
     )
-    seq_now = as_long(F.try_element_at(F.col("couch"), database_key(checkpoints.source)).getField("update_sequence"))
+    seq_now = as_long(F.get_json_object(F.try_element_at(F.col("couch"), database_key(checkpoints.source)), "$.update_sequence"))
     return pairs.select(
         checkpoints.partner_name,
         checkpoints.created,
@@ -201,7 +201,7 @@ def datasource_refresh(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
     ds = snapshots.where(F.col("doctype") == "datasource").select(
         "id", "url_id", "created",
         F.json_array_length("doc").cast("bigint").alias("total_datasources"),
-        F.from_json("doc", DATASOURCE_SCHEMA).alias("items"),
+        F.transform(F.from_json("doc", "array<string>"), lambda e: F.from_json(e, DATASOURCE_SCHEMA.elementType)).alias("items"),
     )
 
     def interval(e):
