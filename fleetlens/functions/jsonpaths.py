@@ -46,6 +46,21 @@ def parse_text(col: Column | str, spec: dict, keep_corrupt: bool = False) -> Col
     return F.from_json(col if isinstance(col, Column) else F.col(col), schema, options)
 
 
+#: Reading JSON as the standard has it, with values of any length.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value, however large; false for NULL.
+
+    The text is read as the first item of an array whose second item is the text's own hash.
+    Text after the value, several values and stray brackets all keep the hash from that place.
+    """
+    mark = F.xxhash64(text).cast("string")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "array<string>", STRICT)
+    return F.coalesce(F.get(items, F.lit(1)) == mark, F.lit(False))
+
+
 def as_long(text: Column) -> Column:
     """Text to long; NULL when it does not cast."""
     return text.try_cast(T.LongType())

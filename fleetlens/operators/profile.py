@@ -28,21 +28,21 @@ def profiled_scrapes(responses: DataFrame, urls: DataFrame) -> DataFrame:
     """Profiled scrapes with their bodies parsed once.
 
     Columns: K, url, status, access_level, settings_doc (text), doc_v (settings document),
-    sv (settings body), users_v (users reply, NULL below access level 3), forms_v, has_forms.
+    sv (settings body), users_rows (of the users reply, NULL below access level 3), forms_rows, has_forms.
     """
     s = prepared_scrapes(responses, urls, "inner")
     s = s.where((F.col("outcome") == "ok") & (F.col("access_level") > 1))
     return s.select(
         *K, "url", "status", "access_level", "settings_doc", "doc_v", "sv",
-        F.when(F.col("access_level") > 2, F.col("users_v")).alias("users_v"),
-        "forms_v",
+        F.when(F.col("access_level") > 2, F.col("users_rows")).alias("users_rows"),
+        "forms_rows",
         F.col("forms").isNotNull().alias("has_forms"),
     )
 
 
-def live_users(users_v: Column) -> Column:
+def live_users(users_rows: Column) -> Column:
     """array<struct<id string, roles array<string>>> of live users (a doc, not tombstoned)."""
-    rows = F.coalesce(vget(users_v, "$.rows", "array<variant>"), F.array().cast("array<variant>"))
+    rows = F.coalesce(users_rows, F.array().cast("array<variant>"))
     live = F.filter(rows, lambda e: vget(e, "$.doc").isNotNull()
                     & ~F.coalesce(F.schema_of_variant(vget(e, "$.doc")) == "VOID", F.lit(False))
                     & ~truthy(vget(e, "$.doc.tombstone")))
@@ -113,17 +113,17 @@ def with_profile(p: DataFrame) -> DataFrame:
     plan analysis cheap for these large expressions.
     """
     sv = F.col("sv")
-    form_rows = F.coalesce(vget(F.col("forms_v"), "$.rows", "array<variant>"), F.array().cast("array<variant>"))
+    form_rows = F.coalesce(F.col("forms_rows"), F.array().cast("array<variant>"))
     kept_forms = F.filter(form_rows, lambda e: ~F.coalesce(
         vget(e, "$.id", "string").endswith(TOMBSTONE_SUFFIX), F.lit(False)))
     p = p.select(
         "*",
-        live_users(F.col("users_v")).alias("live_users"),
+        live_users(F.col("users_rows")).alias("live_users"),
         F.map_keys(F.map_filter(
             F.coalesce(vget(sv, "$.roles", "map<string,variant>"), F.create_map().cast("map<string,variant>")),
             lambda k, v: truthy(vget(v, "$.offline")))).alias("offline_roles"),
         permission_list(sv).alias("perm_list"),
-        F.when(F.col("has_forms") & F.col("forms_v").isNotNull(), kept_forms).alias("kept_forms"),
+        F.when(F.col("has_forms"), kept_forms).alias("kept_forms"),
     )
     users = F.col("live_users")
     kept = F.col("kept_forms")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.jsonpaths import STRICT, is_json
 from fleetlens.functions.truthy import json_type
 
 # Endpoints in the order the scraper reads them.
@@ -64,18 +65,33 @@ def with_registry(scrapes: DataFrame, urls: DataFrame, how: str = "left") -> Dat
 JSON_REPLIES = ["monitoring", "datasources", "users", "settings", "design_doc", "forms"]
 
 
+LISTS = ["users", "forms"]
+
+
+def reply_rows(body: Column) -> Column:
+    """The items of a reply's 'rows' array as array<variant>; NULL without such an array."""
+    return F.transform(F.from_json(body, "rows array<string>", STRICT)["rows"], F.try_parse_json)
+
+
 def parsed(reply: str) -> Column:
     """The parsed body of a reply (a column added by ``with_parsed_replies``)."""
     return F.col(f"{reply}_v")
 
 
 def with_parsed_replies(scrapes: DataFrame) -> DataFrame:
-    """Parse every JSON reply body once, as VARIANT columns ``<endpoint>_v`` (NULL when the body
-    does not parse), plus the chosen settings document (text and parsed) and its body ``sv``.
+    """Parse the JSON reply bodies: ``<endpoint>_valid`` tells whether a body is JSON, and
+    ``<endpoint>_v`` is its VARIANT (NULL when it is not). Also adds the chosen settings document
+    (text and parsed) and its body ``sv``.
 
-    Later steps only reference these columns, so each body is parsed once per scrape.
+    The users and forms replies grow with the instance, beyond what a VARIANT can hold, so they
+    are arrays ``<endpoint>_rows`` with one VARIANT per row instead.
     """
-    s = scrapes.select("*", *[F.try_parse_json(F.col(f"{e}.body")).alias(f"{e}_v") for e in JSON_REPLIES])
+    s = scrapes.select("*", *[is_json(F.col(f"{e}.body")).alias(f"{e}_valid") for e in JSON_REPLIES])
+    s = s.select(
+        "*",
+        *[F.when(F.col(f"{e}_valid"), F.try_parse_json(F.col(f"{e}.body"))).alias(f"{e}_v")
+          for e in JSON_REPLIES if e not in LISTS],
+        *[F.when(F.col(f"{e}_valid"), reply_rows(F.col(f"{e}.body"))).alias(f"{e}_rows") for e in LISTS])
     s = s.select("*", settings_doc_text().alias("settings_doc"))
     s = s.select("*", F.when(F.col("settings_doc") == F.col("settings.body"), parsed("settings"))
                  .when(F.col("settings_doc").isNotNull(), parsed("design_doc")).alias("doc_v"))
@@ -137,12 +153,12 @@ def with_status(scrapes: DataFrame) -> DataFrame:
     checks = [
         (F.col("monitoring").isNotNull() & ~F.coalesce(mon_status.between(200, 299), F.lit(False)),
          F.concat(F.lit("monitoring replied "), F.coalesce(mon_status.cast("string"), F.lit("no status")))),
-        (F.col("monitoring").isNotNull() & mon_json & parsed("monitoring").isNull(),
+        (F.col("monitoring").isNotNull() & mon_json & ~F.col("monitoring_valid"),
          F.lit("monitoring reply is not valid JSON")),
         (F.col("has_client") & ~ds_ok, F.lit("data sources reply missing, invalid or unsuccessful")),
-        ((level > 2) & F.col("users").isNotNull() & parsed("users").isNull(), F.lit("users reply is not valid JSON")),
+        ((level > 2) & F.col("users").isNotNull() & ~F.col("users_valid"), F.lit("users reply is not valid JSON")),
         ((level > 1) & F.col("settings_doc").isNull(), F.lit("no usable settings or design document")),
-        ((level > 1) & F.col("forms").isNotNull() & parsed("forms").isNull(), F.lit("forms reply is not valid JSON")),
+        ((level > 1) & F.col("forms").isNotNull() & ~F.col("forms_valid"), F.lit("forms reply is not valid JSON")),
     ]
     crash = F.lit(None).cast("string")
     for cond, msg in reversed(checks):
@@ -224,19 +240,21 @@ def snapshot_rows(responses: DataFrame, urls: DataFrame) -> DataFrame:
     s = prepared_scrapes(responses, urls, "inner").where(F.col("enabled"))
     level = F.col("access_level")
     s = s.withColumns({
-        "users_v": F.when(level > 2, parsed("users")),
+        "users_rows": F.when(level > 2, F.col("users_rows")),
+        # A valid reply that no VARIANT can hold is stored as it came.
+        "monitoring_doc": F.when(F.col("monitoring_valid"), F.coalesce(F.to_json("monitoring_v"), "monitoring.body")),
         "has_forms": F.col("forms").isNotNull(),
         "ds_v": F.try_variant_get(parsed("datasources"), "$.data.datasources", "variant"),
     })
     p = with_profile(s)
-    p = p.select(*profile_columns(), "outcome", "access_level", "settings_doc", "doc_v", "monitoring_v", "ds_v")
+    p = p.select(*profile_columns(), "outcome", "access_level", "settings_doc", "doc_v", "monitoring_doc", "ds_v")
     ok = F.col("outcome") == "ok"
     lvl = F.col("access_level") > 1
     docs = F.array(
         F.struct(F.lit("error").alias("doctype"),
                  F.when(~ok, F.to_json(F.struct(F.col("status").alias("status")))).alias("doc")),
         F.struct(F.lit("monitoring").alias("doctype"),
-                 F.when(ok & F.col("monitoring_v").isNotNull(), F.to_json("monitoring_v")).alias("doc")),
+                 F.when(ok, F.col("monitoring_doc")).alias("doc")),
         F.struct(F.lit("datasource").alias("doctype"),
                  F.when(ok & F.col("ds_v").isNotNull() & (json_type(F.col("ds_v")) != "VOID"),
                         F.to_json("ds_v")).alias("doc")),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.jsonpaths import as_double, as_long, parse_text
+from fleetlens.functions.jsonpaths import as_double, as_long, is_json, parse_text
 from fleetlens.functions.timecols import epoch_ms_to_date, local_instant, seconds_between
 from fleetlens.functions.versions import below, dotted_parts
 from fleetlens.params import DEFAULT_AS_OF, DEFAULT_PREFIX
@@ -260,7 +260,7 @@ def snapshot_validation(snapshots: DataFrame, urls: DataFrame) -> DataFrame:
     known = urls.select(F.col("id").alias("url_id"), F.lit(True).alias("known")).distinct()
     rows = snapshots.join(known, "url_id", "left")
     first = first_json_char(F.col("doc"))
-    parses = F.try_parse_json("doc").isNotNull()
+    parses = is_json(F.col("doc"))
     reason = (
         F.when(F.col("known").isNull(), "unknown_url")
         .when(~F.coalesce(F.col("doctype").isin(*DOCTYPES), F.lit(False)), "unknown_doctype")

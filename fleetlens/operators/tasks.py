@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.jsonpaths import as_long
+from fleetlens.functions.jsonpaths import as_long, with_top_fields
 from fleetlens.functions.timecols import epoch_ms_to_date
 from fleetlens.operators.windows import task_cutoff_ms
 from fleetlens.params import DEFAULT_AS_OF
@@ -68,6 +68,19 @@ def tasks_by_state(docs: DataFrame, tenants: DataFrame, as_of: datetime = DEFAUL
     )
 
 
+def landed_tasks_by_state(landed: DataFrame, tenants: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """``tasks_by_state`` from the landed document table, whose rows are distinct already.
+
+    Type, day and tenant are its folders, so the scan reads only those that the report covers.
+    """
+    first_day = as_of.date() - timedelta(days=60)
+    rows = landed.where((F.col("doc_type") == "task") & (F.col("day") >= F.lit(first_day)))
+    rows = with_top_fields(with_short_name(rows, tenants), "doc", ["emission", "state"],
+                           ["partner_name", "partner_short_name", "day"])
+    rows = rows.withColumn("task", F.get_json_object("emission", "$.title"))
+    return count_states(rows, ["partner_name", "partner_short_name", "task", "day"])
+
+
 def percent(n, total):
     return F.bround(F.try_divide(n.cast("double"), total.cast("double")) * F.lit(100.0), 0)
 

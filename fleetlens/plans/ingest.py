@@ -20,25 +20,38 @@ from fleetlens.sources.tenancy import active_tenants
 
 SNAPSHOT_KEY = ["url_id", "created", "doctype"]
 LOG_SCHEMA = T.StructType(SCHEMAS["snapshots"].fields + [T.StructField("day", T.DateType())])
+#: Beside a snapshot log: the highest id that each run gave out.
+IDS_SUFFIX = "_ids"
+IDS_SCHEMA = "top long"
 
 
 def append_snapshots(spark: SparkSession, rows: DataFrame, log_path: str, staging: str) -> DataFrame:
     """Append the rows (url_id, doctype, created, doc) whose key is new to the snapshot log.
 
-    The batch is staged once, new rows get ids above the log's current maximum, and the log
-    is written partitioned by doctype and day. Returns the log's rows for the batch's keys.
+    The batch is staged once and compared with the log's rows of the batch's own days. New rows
+    get ids above all earlier ones; the highest id given out is kept beside the log, so that only
+    the first run reads it from the rows. The log is written partitioned by doctype and day.
+    Returns the log's rows for the batch's keys.
     """
     batch_path = f"{staging}/batch"
     rows.select("url_id", "doctype", "created", "doc").write.mode("errorifexists").parquet(batch_path)
     batch = spark.read.parquet(batch_path)
     log = read_or_empty(spark, log_path, LOG_SCHEMA)
-    new = batch.join(log.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti")
-    top = log.agg(F.max("id").alias("m")).first()["m"] or 0
+    # Days, so at most a few thousand values however long the batch is.
+    days = [r.day for r in batch.select(F.to_date("created").alias("day")).distinct().collect() if r.day]
+    new = batch.join(log.where(F.col("day").isin(days)).select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti")
+    ids_path = f"{log_path.rstrip('/')}{IDS_SUFFIX}"
+    top = read_or_empty(spark, ids_path, IDS_SCHEMA).agg(F.max("top")).first()[0]
+    if top is None:
+        top = log.agg(F.max("id")).first()[0] or 0
     new_path = f"{staging}/new"
     new.select(
         (F.lit(top + 1) + F.monotonically_increasing_id()).alias("id"),
         "url_id", "doctype", "created", "doc",
     ).write.mode("errorifexists").parquet(new_path)
+    # Written before the rows: a run that fails in between leaves a gap, never an id twice.
+    highest = spark.read.parquet(new_path).agg(F.max("id").alias("top"))
+    highest.where("top is not null").write.mode("append").parquet(ids_path)
     (
         spark.read.parquet(new_path)
         .withColumn("day", F.to_date("created"))
@@ -46,7 +59,7 @@ def append_snapshots(spark: SparkSession, rows: DataFrame, log_path: str, stagin
         .hint("rebalance", "doctype", "day")
         .write.mode("append").partitionBy("doctype", "day").parquet(log_path)
     )
-    stored = spark.read.schema(LOG_SCHEMA).parquet(log_path)
+    stored = spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("day").isin(days))
     return stored.join(batch.select(*SNAPSHOT_KEY).distinct(), SNAPSHOT_KEY, "left_semi").select(
         "id", "url_id", "doctype", "created", "doc")
 

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import checks, feeds, fleet, profile, records, scrapes, snapshots, tasks, telemetry, workers
+from fleetlens.operators import checks, feeds, fleet, profile, records, scorecard, scrapes, snapshots, tasks, telemetry, workers
 from fleetlens.params import DEFAULT_AS_OF, DEFAULT_PREFIX
 from fleetlens.sources.tables import Tables
 from fleetlens.sources.tenancy import tenant_scan as _tenant_scan
@@ -317,3 +317,25 @@ def monitoring_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def instance_scrape_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return scrapes.instance_scrape_health(t.responses, t.urls)
+
+
+def instance_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return fleet.instance_features(t.snapshots, t.urls)
+
+
+def fleet_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return fleet.fleet_version_history(t.snapshots, t.urls)
+
+
+def tenant_scorecard(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return scorecard.tenant_scorecard(Tables(spark, tables_dir).tenants, {
+        "worker_engagement": worker_engagement(spark, tables_dir, as_of),
+        "invalid_docs": invalid_docs(spark, tables_dir, as_of),
+        "tasks_by_state": tasks_by_state(spark, tables_dir, as_of),
+        "replication_by_status": replication_by_status(spark, tables_dir, as_of),
+        "low_disk_users": low_disk_users(spark, tables_dir),
+        "outdated_browsers": outdated_browsers(spark, tables_dir),
+        "messaging_daily": messaging_daily(spark, tables_dir),
+    })

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.operators import tasks
 from fleetlens.params import DEFAULT_AS_OF, DEFAULT_PREFIX
 from fleetlens.plans import export, ingest, refresh, validate
 from fleetlens.plans.storage import run_dir
@@ -21,6 +22,11 @@ def docs_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.land_docs(spark, Tables(spark, tables_dir).docs, f"{run}/landed", f"{run}/quarantine")
 
 
+def landed_tasks_by_state(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Land the document store, then count tasks from the landed table."""
+    return tasks.landed_tasks_by_state(docs_landing(spark, tables_dir), Tables(spark, tables_dir).tenants, as_of)
+
+
 def snapshot_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine unusable snapshot rows and keep the rest as a clean table."""
     run = run_dir(spark, "snapshot_validation")
@@ -51,10 +57,13 @@ def tasks_by_state_stream(spark: SparkSession, tables_dir: str, as_of: datetime
         f"{run}/counts", f"{run}/checkpoint", as_of)
 
 
-def report_refresh(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Refresh every stored report into a new warehouse folder; returns the audit rows."""
+def report_refresh(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF, prefix: str = DEFAULT_PREFIX,
+                   audit_path: str | None = None) -> DataFrame:
+    """Refresh every stored report into a new warehouse folder; returns the audit rows.
+
+    They are appended to the table at ``audit_path`` (a new one unless given)."""
     run = run_dir(spark, "report_refresh")
-    return refresh.report_refresh(spark, tables_dir, f"{run}/warehouse", f"{run}/refresh_audit", as_of, prefix)
+    return refresh.report_refresh(spark, tables_dir, f"{run}/warehouse", audit_path or f"{run}/refresh_audit", as_of, prefix)
 
 
 def metrics_export(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.jsonpaths import CORRUPT, as_long, parse_text
+from fleetlens.functions.jsonpaths import as_long, is_json, parse_text
 from fleetlens.functions.timecols import epoch_ms_to_date, utc_instant
 
 LANDING_FIELDS = {"_id": None, "type": None, "reported_date": None, "authoredOn": None, "date": None}
@@ -18,6 +18,7 @@ PURGE_PREFIX = "purgelog:"
 LANDED_SCHEMA = T.StructType([
     T.StructField("doc_id", T.StringType()),
     T.StructField("doc", T.StringType()),
+    T.StructField("empty_type", T.BooleanType()),
     T.StructField("partner_name", T.StringType()),
     T.StructField("doc_type", T.StringType()),
     T.StructField("day", T.DateType()),
@@ -26,7 +27,7 @@ LANDED_SCHEMA = T.StructType([
 
 def typed_docs(docs: DataFrame) -> DataFrame:
     """Distinct (partner_name, doc) rows with doc_id, doc_type, day and an ``is_object`` flag."""
-    j = parse_text("doc", LANDING_FIELDS, keep_corrupt=True)
+    j = parse_text("doc", LANDING_FIELDS)
     rows = docs.select("partner_name", "doc", j.alias("j"))
     doc_id = F.col("j._id")
     doc_type = F.when(doc_id.startswith(PURGE_PREFIX), F.lit("purgelog")).otherwise(F.col("j.type"))
@@ -35,7 +36,7 @@ def typed_docs(docs: DataFrame) -> DataFrame:
         .when(doc_type == "task", epoch_ms_to_date(as_long(F.col("j.authoredOn"))))
         .when(doc_type == "purgelog", F.to_date(utc_instant(F.col("j.date"))))
     )
-    is_object = (F.regexp_extract("doc", r"^\s*(.)", 1) == "{") & F.col(f"j.{CORRUPT}").isNull()
+    is_object = F.coalesce(F.regexp_extract("doc", r"^\s*(.)", 1) == "{", F.lit(False)) & is_json(F.col("doc"))
     # Every column is a function of (partner_name, doc), so this removes exact repeats.
     return rows.select(
         "partner_name", doc_id.alias("doc_id"), doc_type.alias("doc_type"), day.alias("day"), "doc",
@@ -53,15 +54,20 @@ def land_docs(spark: SparkSession, docs: DataFrame, landed_path: str, quarantine
     # splits skewed ones (a hot tenant's day), so files stay few and evenly sized.
     (
         good.hint("rebalance", "partner_name", "doc_type", "day")
-        .select("partner_name", "doc_id", "doc_type", "day", "doc")
+        .select("partner_name", "doc_id", "doc_type", "day", "doc", (F.col("doc_type") == "").alias("empty_type"))
         .write.mode("errorifexists").partitionBy("partner_name", "doc_type", "day").parquet(landed_path)
     )
     return read_landed(spark, landed_path)
 
 
 def read_landed(spark: SparkSession, landed_path: str) -> DataFrame:
-    """The landed table with its declared types (partition values are not type-inferred)."""
-    return spark.read.schema(LANDED_SCHEMA).parquet(landed_path).select(
+    """The landed table with its declared types (partition values are not type-inferred).
+
+    An empty document type and a missing one share a folder; ``empty_type`` tells them apart.
+    """
+    rows = spark.read.schema(LANDED_SCHEMA).parquet(landed_path)
+    untyped = rows.where(F.col("doc_type").isNull()).withColumn("doc_type", F.when(F.col("empty_type"), ""))
+    return rows.where(F.col("doc_type").isNotNull()).unionByName(untyped).select(
         "partner_name", "doc_id", "doc_type", "day", "doc")
 
 
