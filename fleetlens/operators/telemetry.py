@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.jsonpaths import with_top_fields
@@ -50,16 +50,37 @@ def _edit_time(m: DataFrame) -> DataFrame:
     return m.select("partner_name", F.split_part("metric", F.lit(":"), F.lit(3)).alias("form_name"), value.alias("x"))
 
 
+FORM_KEY = ["partner_name", "form_name"]
+PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+#: The sketch errs by at most 1 / SKETCH_ACCURACY of the ranks, well within BRACKET.
+SKETCH_ACCURACY, BRACKET = 10000, 0.001
+
+
 def form_completion_times(metrics: DataFrame, tenants: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Exact discrete 10th/50th/90th percentiles of mean editing time per form and tenant.
 
-    ``percentile_disc`` keeps a value-to-count map per group, combined map-side, so a hot
-    form costs memory in its distinct values, not its rows.
+    A quantile sketch gives two values around each percentile. Values below them are only
+    counted, and those between them are ranked, so no task holds all values of a busy form.
     """
     x = _edit_time(recent_metrics(metrics, tenants, as_of, *FORM_PATTERNS))
-    return x.groupBy("partner_name", "form_name").agg(
-        *[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY x)").alias(f"p{int(p * 100)}") for p in (0.1, 0.5, 0.9)]
-    )
+    around = F.percentile_approx("x", [q for p in PERCENTILES.values() for q in (p - BRACKET, p + BRACKET)], SKETCH_ACCURACY)
+    forms = x.groupBy(*FORM_KEY).agg(F.count("x").alias("n"), around.alias("around"))
+    # The bracket is a few ranks wide or more only among many values; fewer are all ranked.
+    many = F.col("n") > SKETCH_ACCURACY
+    targets = forms.select(*FORM_KEY, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("name"), F.ceil(F.lit(p).cast("decimal(2,1)") * F.col("n")).alias("rank"),
+                 F.when(many, F.col("around")[2 * i]).alias("low"), F.when(many, F.col("around")[2 * i + 1]).alias("high"))
+        for i, (name, p) in enumerate(PERCENTILES.items())])).alias("t")).select(*FORM_KEY, "t.*")
+    counts = (
+        x.where(F.col("x").isNotNull()).join(targets, FORM_KEY)
+        .where(F.col("high").isNull() | (F.col("x") <= F.col("high")))
+        # NULL stands for all values below the bracket.
+        .groupBy(*FORM_KEY, "name", "rank", F.when(F.col("low").isNull() | (F.col("x") >= F.col("low")), F.col("x")).alias("x"))
+        .agg(F.count(F.lit(1)).alias("n")))
+    up_to = Window.partitionBy(*FORM_KEY, "name").orderBy(F.col("x").asc_nulls_first())
+    ranked = counts.withColumn("up_to", F.sum("n").over(up_to)).where(F.col("up_to") >= F.col("rank"))
+    found = ranked.groupBy(*FORM_KEY).agg(*[F.min(F.when(F.col("name") == p, F.col("x"))).alias(p) for p in PERCENTILES])
+    return forms.select(*FORM_KEY).join(found, FORM_KEY, "left")
 
 
 def form_completion_times_approx(

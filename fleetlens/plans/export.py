@@ -29,15 +29,17 @@ def all_samples(t: Tables, fields: DataFrame, as_of: datetime = DEFAULT_AS_OF) -
 
 def metrics_export(
     spark: SparkSession, tables_dir: str, root: str, as_of: datetime = DEFAULT_AS_OF, concurrency: int = 4,
+    stored: dict[str, str] | None = None,
 ) -> DataFrame:
     """Compute every feed for ``as_of`` and write the whole sample table as a new published
     version under ``root``; returns it (metric, labels, value).
 
     The document store is parsed once for the run. Each feed's samples are written as their
     own partition (``feed=<name>``) of the new version, up to ``concurrency`` feeds at a time,
-    and the version is published once all are written.
+    and the version is published once all are written. ``stored`` are paths of tables that lie
+    outside ``tables_dir``.
     """
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, stored)
     run_id = new_run_id()
     fields_path = f"{root.rstrip('/')}/_work/doc_fields/run={run_id}"
     doc_fields(t.docs, t.tenants).write.mode("errorifexists").parquet(fields_path)

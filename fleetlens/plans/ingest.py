@@ -25,11 +25,21 @@ IDS_SUFFIX = "_ids"
 IDS_SCHEMA = "top long"
 
 
+def write_log(rows: DataFrame, log_path: str) -> None:
+    """Append snapshot rows to a log partitioned by doctype and day."""
+    (
+        rows.withColumn("day", F.to_date("created"))
+        # Few files per (doctype, day), with a busy day split by adaptive execution.
+        .hint("rebalance", "doctype", "day")
+        .write.mode("append").partitionBy("doctype", "day").parquet(log_path)
+    )
+
+
 def append_snapshots(spark: SparkSession, rows: DataFrame, log_path: str, staging: str) -> DataFrame:
     """Append the rows (url_id, doctype, created, doc) whose key is new to the snapshot log.
 
     The batch is staged once and compared with the log's rows of the batch's own days. New rows
-    get ids above all earlier ones; the highest id given out is kept beside the log, so that only
+    get ids above all earlier ones, rising with created and url_id; the highest id given out is kept beside the log, so that only
     the first run reads it from the rows. The log is written partitioned by doctype and day.
     Returns the log's rows for the batch's keys.
     """
@@ -45,20 +55,14 @@ def append_snapshots(spark: SparkSession, rows: DataFrame, log_path: str, stagin
     if top is None:
         top = log.agg(F.max("id")).first()[0] or 0
     new_path = f"{staging}/new"
-    new.select(
+    new.orderBy("created", "url_id", "doctype").select(
         (F.lit(top + 1) + F.monotonically_increasing_id()).alias("id"),
         "url_id", "doctype", "created", "doc",
     ).write.mode("errorifexists").parquet(new_path)
     # Written before the rows: a run that fails in between leaves a gap, never an id twice.
     highest = spark.read.parquet(new_path).agg(F.max("id").alias("top"))
     highest.where("top is not null").write.mode("append").parquet(ids_path)
-    (
-        spark.read.parquet(new_path)
-        .withColumn("day", F.to_date("created"))
-        # Few files per (doctype, day), with a busy day split by adaptive execution.
-        .hint("rebalance", "doctype", "day")
-        .write.mode("append").partitionBy("doctype", "day").parquet(log_path)
-    )
+    write_log(spark.read.parquet(new_path), log_path)
     stored = spark.read.schema(LOG_SCHEMA).parquet(log_path).where(F.col("day").isin(days))
     return stored.join(batch.select(*SNAPSHOT_KEY).distinct(), SNAPSHOT_KEY, "left_semi").select(
         "id", "url_id", "doctype", "created", "doc")

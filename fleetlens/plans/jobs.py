@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import checks, feeds, fleet, profile, records, scorecard, scrapes, snapshots, tasks, telemetry, workers
+from fleetlens.operators import checks, feeds, fleet, profile, records, scorecard, scrapes, settings, snapshots, tasks, telemetry, workers
 from fleetlens.params import DEFAULT_AS_OF, DEFAULT_PREFIX
 from fleetlens.sources.tables import Tables
 from fleetlens.sources.tenancy import tenant_scan as _tenant_scan
@@ -339,3 +339,12 @@ def tenant_scorecard(spark: SparkSession, tables_dir: str, as_of: datetime = DEF
         "outdated_browsers": outdated_browsers(spark, tables_dir),
         "messaging_daily": messaging_daily(spark, tables_dir),
     })
+
+
+def settings_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return settings.settings_changes(Tables(spark, tables_dir).snapshots)
+
+
+def worker_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return workers.worker_retention(t.forms, t.docs, t.tenants)

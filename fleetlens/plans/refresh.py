@@ -42,7 +42,7 @@ AUDIT_SCHEMA = T.StructType([
 def report_refresh(
     spark: SparkSession, tables_dir: str, warehouse: str, audit_path: str,
     as_of: datetime = DEFAULT_AS_OF, prefix: str = DEFAULT_PREFIX, landed_path: str | None = None,
-    concurrency: int = 4,
+    concurrency: int = 4, stored: dict[str, str] | None = None,
 ) -> DataFrame:
     """Recompute every stored report for ``as_of``, replace it, and append audit rows.
 
@@ -58,10 +58,11 @@ def report_refresh(
     for the worker_last_sync it reads.
 
     After the refresh the declared report keys are checked; duplicates are published as the
-    ``<prefix>key_violations`` table. Returns this run's audit rows.
+    ``<prefix>key_violations`` table. ``stored`` are paths of tables that lie outside
+    ``tables_dir``. Returns this run's audit rows.
     """
     run_id = new_run_id()
-    t = Tables(spark, tables_dir)
+    t = Tables(spark, tables_dir, stored)
     # The document store is read and parsed once per run; the reduced fields are written to
     # the shared folder (cutting lineage) and read by every document report.
     fields_path = f"{warehouse.rstrip('/')}/_work/doc_fields/run={run_id}"

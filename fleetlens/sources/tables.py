@@ -70,13 +70,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, dir).docs`` reads ``docs`` with its schema."""
+    """Lazy accessor: ``Tables(spark, dir).docs`` reads ``docs`` with its schema.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``stored`` gives the paths of tables kept elsewhere, such as a growing snapshot log.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, stored: dict[str, str] | None = None):
         self.spark = spark
         self.dir = tables_dir
+        self.stored = stored or {}
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in SCHEMAS and name in self.stored:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self.stored[name]).select(*SCHEMAS[name].names)
         if name in SCHEMAS:
             return read_table(self.spark, self.dir, name)
         raise AttributeError(name)
