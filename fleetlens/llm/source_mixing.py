@@ -108,8 +108,8 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 0)
         totals.select(F.col("source").alias("key"), "mean_size"), F.col("source").eqNullSafe(F.col("key"))
     ).select(
         F.col("source").alias("plan_source"), "source_size", "target", "mean_size",
-        F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)).alias("certain"),
-        F.coalesce(F.col("target") / F.col("source_size") % 1, F.lit(0.0)).alias("inclusion"),
+        F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).alias("certain"),
+        F.coalesce(F.try_divide("target", "source_size") % 1, F.lit(0.0)).alias("inclusion"),
     ).write.parquet(plan_path)
     plan = spark.read.parquet(plan_path)  # one row per source
 

@@ -77,6 +77,13 @@ def test_mix_keeps_limits_and_reruns_agree(documents, empty):
     assert source_mixing.mix(empty).count() == 0
 
 
+def test_mix_with_a_source_without_words(spark):
+    rows = [(1, "one two three", "a"), (2, "four five", "b"), (3, None, "none"), (4, "", "none"), (5, " \n", "none")]
+    found = source_mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["document"]["doc_id"]: r["source_size"] for r in found} == {1: 3, 2: 2, 3: 0, 4: 0, 5: 0}
+    assert all(r["copies"] == 0 for r in found if r["source_size"] == 0)
+
+
 def test_token_table_round_trip(spark, documents, texts, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     start = 0
