@@ -18,6 +18,7 @@ from typing import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
@@ -87,12 +88,15 @@ class Encoder:
     Such a tokenizer never joins a space to what stands before it, so a text may be cut before
     a space that has a visible ASCII character on either side, and around a line feed that has one on
     both. Pieces recur, whole texts don't.
+
+    The tokenizer's added tokens, such as an end-of-text marker, are found before the rest is split,
+    and so change how spaces beside them are joined. A text that holds one is never cut.
     """
 
     def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.feed = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
 
@@ -100,6 +104,8 @@ class Encoder:
         """Encode new pieces, most of them as lines of one text: a line feed between a visible
         character and a space is always a token of its own."""
         lines = [p for p in pieces if not (p[p[0] == " " :] or " ")[0].isspace() and not p[-1].isspace() and "\n" not in p]
+        for token in self.added:
+            lines = [p for p in lines if token not in p]
         if lines:
             texts = ["\n".join(lines[k : k + LINES]) for k in range(0, len(lines), LINES)]
             found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -121,6 +127,9 @@ class Encoder:
             cut[1:-2] = (data[1:-1] == 32) & (visible[:-2] | visible[2:])
             feeds = np.flatnonzero((data[1:-1] == 10) & visible[:-2] & visible[2:]) + 1
             cut[feeds] = cut[feeds + 1] = True
+        for token in self.added:
+            for i in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
+                cut[offsets[i] : offsets[i + 1]] = False
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         if len(cuts) < 2:

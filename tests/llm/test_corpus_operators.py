@@ -94,6 +94,17 @@ def test_token_table_round_trip(spark, documents, texts, empty):
     assert token_table.encode_documents(spark, empty).count() == 0
 
 
+def test_texts_with_an_end_marker_encode_like_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, mark = Tokenizer.from_file(path), "<|endoftext|>"
+    texts = [f"one two{mark}three", f"one  {mark}  two", f"one\n{mark}\n two", f" {mark}", mark, "one  two", f"a \n {mark}{mark} b", None]
+    with open(path, encoding="utf-8") as f:
+        ids, counts = token_table.Encoder(f.read())(pa.array(texts))
+    expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert 50256 in expected[0]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_single_tokens_by_address():
     ids = np.random.default_rng(0).integers(0, 1 << 20, 3000).astype(np.uint32)
     levels = token_table.encode_levels(ids)
