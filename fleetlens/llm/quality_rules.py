@@ -2,7 +2,8 @@
 
 Every text is seen as a bag of byte n-grams, hashed into a fixed number of buckets. Two
 multinomials over the buckets are counted: one over documents known to be good (the trusted
-target), one over the whole corpus. A document's score is the log-likelihood ratio of the two,
+target), one over the whole corpus. Languages weigh the same in both, so a language that is rare
+among trusted documents does not count against its texts. A document's score is the log-likelihood ratio of the two,
 per n-gram; a fixed threshold decides. Two plain rules reject documents that are too short or
 mostly repeat themselves.
 """
@@ -11,7 +12,7 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from fleetlens.llm.statistics import text_statistics
 from fleetlens.llm.words import slices, string_parts
@@ -20,6 +21,11 @@ from fleetlens.llm.words import slices, string_parts
 NGRAM, BUCKET_BITS = 4, 14
 #: Most trusted documents that the target multinomial is counted on.
 TRUSTED_DOCUMENTS = 20_000
+#: N-grams of a language's whole corpus that are mixed into its trusted ones, so that a language with
+#: few or no trusted documents is judged mildly or not at all.
+PRIOR = 30_000
+#: Languages whose counts a task holds at once, about.
+LANGUAGES = 100
 #: Documents whose score per n-gram is below this are rejected.
 THRESHOLD = -0.05
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
@@ -52,42 +58,56 @@ def _mean_ratio(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
 def log_ratios(documents: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     """Log of target over corpus probability for each hash bucket, with one added to every count.
 
-    The corpus side counts all documents. `trusted_ids` (doc_id) names the target's; at most
-    `TRUSTED_DOCUMENTS` of them are used, picked by hash. Without any, all ratios are 0.
+    The corpus side counts all documents, the target those that `trusted_ids` (doc_id) names. If
+    `documents` has a column `lang`, each language gets the same share of the target as of the
+    corpus. Without trusted documents, all ratios are 0.
     """
-    chosen = (
-        trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
-        .orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(TRUSTED_DOCUMENTS)
-    )
-    marked = documents.select("doc_id", "text").join(
-        F.broadcast(chosen), F.col("doc_id") == F.col("trusted_id"), "left"
-    ).select("text", F.col("trusted_id").isNotNull().alias("trusted"))
+    trusted = trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct(
+    ).orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(TRUSTED_DOCUMENTS)
+    lang = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
+    marked = documents.select("doc_id", "text", lang.alias("lang")).join(
+        F.broadcast(trusted), F.col("doc_id") == F.col("trusted_id"), "left"
+    ).select("text", "lang", F.col("trusted_id").isNotNull().alias("trusted"))
+
+    def rows(totals: dict[str | None, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for name, (others, target) in totals.items():
+            seen = np.flatnonzero(others + target)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name] * len(seen), pa.string()), pa.array(seen.astype(np.int32)),
+                 pa.array((others + target)[seen]), pa.array(target[seen])],
+                ["lang", "bucket", "corpus", "target"],
+            )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = 1 << BUCKET_BITS
-        total = np.zeros((2, size), np.int64)
+        totals: dict[str | None, np.ndarray] = {}
         for batch in batches:
             for part in slices(batch):
                 offsets, data = string_parts(part.column("text"))
                 buckets, inside = _ngrams(offsets, data)
-                trusted = np.repeat(part.column("trusted").to_numpy(zero_copy_only=False), np.diff(offsets))
-                total[0] += np.bincount(buckets[inside], minlength=size)
-                total[1] += np.bincount(buckets[inside & trusted], minlength=size)
-        seen = np.flatnonzero(total[0])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(seen.astype(np.int32)), pa.array(total[0][seen]), pa.array(total[1][seen])],
-            ["bucket", "corpus", "target"],
-        )
-
+                langs = part.column("lang").dictionary_encode(null_encoding="encode")
+                group = 2 * langs.indices.to_numpy().astype(np.int64) + part.column("trusted").to_numpy(zero_copy_only=False)
+                keys = (np.repeat(group, np.diff(offsets)) << BUCKET_BITS) + buckets
+                found = np.bincount(keys[inside], minlength=len(langs.dictionary) << BUCKET_BITS + 1)
+                for name, both in zip(langs.dictionary.to_pylist(), found.reshape(-1, 2, 1 << BUCKET_BITS)):
+                    totals[name] = totals.get(name, 0) + both
+                if len(totals) > LANGUAGES:
+                    yield from rows(totals)
+                    totals = {}
+        yield from rows(totals)
+
+    of_lang = Window.partitionBy("lang")
+    # Rounded, so that the sums over languages do not depend on their order.
+    weighted = F.round((F.col("target") + PRIOR * F.col("corpus") / F.col("all_corpus"))
+                       * F.col("all_corpus") / (F.col("all_target") + PRIOR)).cast("long")
     counts = (
-        marked.mapInArrow(count, "bucket int, corpus long, target long")
-        .groupBy("bucket").agg(F.sum("corpus"), F.sum("target")).collect()
+        marked.mapInArrow(count, "lang string, bucket int, corpus long, target long")
+        .groupBy("lang", "bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
+        .withColumns({"all_corpus": F.sum("corpus").over(of_lang), "all_target": F.sum("target").over(of_lang)})
+        .groupBy("bucket").agg(F.sum("corpus"), F.sum(weighted)).collect()
     )
     both = np.ones((2, 1 << BUCKET_BITS))
     for bucket, corpus, target in counts:
         both[:, bucket] += corpus, target
-    if both[1].sum() == both.shape[1]:
-        return np.zeros(both.shape[1])
     return np.log(both[1] / both[1].sum()) - np.log(both[0] / both[0].sum())
 
 

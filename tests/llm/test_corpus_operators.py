@@ -144,6 +144,21 @@ def test_quality_rules_keep_columns_and_order_sources(documents, empty):
     assert quality_rules.assess(empty, ratios).count() == 0
 
 
+def test_quality_rules_keep_good_texts_beside_a_hot_source(spark):
+    rng = random.Random(3)
+    vocabulary = {lang: ["".join(rng.choices(letters, k=rng.randint(3, 8))) for _ in range(150)]
+                  for lang, letters in (("en", "abcdefghij"), ("de", "klmnopqrst"))}
+    text = lambda lang: " ".join(rng.choices(vocabulary[lang], k=120))
+    # Most of the corpus is one source of German texts, of which few are trusted.
+    rows = [(i, text("en"), "en", "small") for i in range(60)] + [(i, text("de"), "de", "hot") for i in range(60, 400)]
+    rows += [(i, " ".join(str(rng.random()) for _ in range(60)), "de", "junk") for i in range(400, 410)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    trusted = documents.where("doc_id < 70").select("doc_id")
+    kept = quality_rules.passing(documents, quality_rules.log_ratios(documents, trusted))
+    assert {r["doc_id"] for r in kept.collect()} == set(range(400))
+    assert not quality_rules.log_ratios(documents, trusted.limit(0)).any()
+
+
 def test_boosted_trees_learn_an_interaction():
     rows = np.random.default_rng(2).uniform(size=(3000, 4))
     labels = ((rows[:, 0] > 0.5) ^ (rows[:, 1] > 0.5)).astype(float)
