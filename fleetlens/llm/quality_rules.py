@@ -19,8 +19,6 @@ from fleetlens.llm.words import slices, string_parts
 
 #: Length in bytes of an n-gram, and the number of hash buckets as a power of two.
 NGRAM, BUCKET_BITS = 4, 14
-#: Most trusted documents that the target multinomial is counted on.
-TRUSTED_DOCUMENTS = 20_000
 #: N-grams of a language's whole corpus that are mixed into its trusted ones, so that a language with
 #: few or no trusted documents is judged mildly or not at all.
 PRIOR = 30_000
@@ -62,11 +60,10 @@ def log_ratios(documents: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     `documents` has a column `lang`, each language gets the same share of the target as of the
     corpus. Without trusted documents, all ratios are 0.
     """
-    trusted = trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct(
-    ).orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(TRUSTED_DOCUMENTS)
+    trusted = trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
     lang = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
     marked = documents.select("doc_id", "text", lang.alias("lang")).join(
-        F.broadcast(trusted), F.col("doc_id") == F.col("trusted_id"), "left"
+        trusted, F.col("doc_id") == F.col("trusted_id"), "left"
     ).select("text", "lang", F.col("trusted_id").isNotNull().alias("trusted"))
 
     def rows(totals: dict[str | None, np.ndarray]) -> Iterator[pa.RecordBatch]:

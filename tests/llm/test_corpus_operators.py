@@ -159,6 +159,11 @@ def test_quality_rules_keep_good_texts_beside_a_hot_source(spark):
     assert not quality_rules.log_ratios(documents, trusted.limit(0)).any()
 
 
+def test_quality_rules_count_every_trusted_document(spark):
+    documents = spark.range(20_100).selectExpr("id as doc_id", "concat('text ', id) as text")
+    assert not quality_rules.log_ratios(documents, documents.select("doc_id")).any()
+
+
 def test_boosted_trees_learn_an_interaction():
     rows = np.random.default_rng(2).uniform(size=(3000, 4))
     labels = ((rows[:, 0] > 0.5) ^ (rows[:, 1] > 0.5)).astype(float)
