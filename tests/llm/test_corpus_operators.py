@@ -58,6 +58,17 @@ def test_shared_passages(documents, empty):
     assert passages.shared_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize("size", [50, 60, 70])
+def test_short_passages_with_one_changed_word(size):
+    for changed in range(size):
+        own = np.arange(size, dtype=np.uint64)
+        other = own.copy()
+        other[changed] = 1000
+        own, other = (passages.windows(x, passages.SHINGLE) for x in (own, other))
+        (start, end, similarity), = passages.common_passages(own, other, [(0, 0, len(own))])
+        assert end - start >= passages.WIDTH and similarity >= passages.SIMILARITY
+
+
 def test_decontamination_in_one_and_several_passes(spark, documents, texts, empty, monkeypatch):
     items = spark.createDataFrame([(7, " ".join(texts[5].split()[10:25])), (None, texts[6][:90]), (9, "one"), (8, None)], "item_id long, text string")
     one = sorted((r["document"]["doc_id"], r["hit_words"], r["hit_items"]) for r in decontamination.find_contamination(documents, items).collect())
