@@ -69,6 +69,17 @@ def test_short_passages_with_one_changed_word(size):
         assert end - start >= passages.WIDTH and similarity >= passages.SIMILARITY
 
 
+def test_all_passages_of_a_pair_are_found():
+    random_words = lambda n: np.random.default_rng(n).integers(0, 1 << 60, n).astype(np.uint64)
+    first, second = random_words(60), random_words(90)
+    own = np.concatenate([first, random_words(41), second])
+    other = np.concatenate([first, random_words(42)[:41], second])
+    # One interval covers both passages, another only the first.
+    for intervals in ([(0, 0, 191)], [(0, 0, 191), (0, 0, 60)], [(0, 0, 50), (5, 5, 55), (101, 101, 90)]):
+        found = passages.common_passages(own, other, intervals)
+        assert found == [(0, 60, 1.0), (101, 191, 1.0)]
+
+
 def test_decontamination_in_one_and_several_passes(spark, documents, texts, empty, monkeypatch):
     items = spark.createDataFrame([(7, " ".join(texts[5].split()[10:25])), (None, texts[6][:90]), (9, "one"), (8, None)], "item_id long, text string")
     one = sorted((r["document"]["doc_id"], r["hit_words"], r["hit_items"]) for r in decontamination.find_contamination(documents, items).collect())
