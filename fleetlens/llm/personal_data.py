@@ -2,7 +2,7 @@
 
 Four kinds are found by their format and confirmed by their digits: e-mail addresses, IP
 addresses, payment card numbers and phone numbers. Broad generators also propose anything with an
-`@` or many digits, overlaps included. Boosted trees learn from the format and context of the
+`@` and, within runs of digits, every number that starts and ends with a group, overlaps included. Boosted trees learn from the format and context of the
 candidates which ones coincide with confirmed data. Candidates that were not confirmed but score
 above a calibrated threshold are added, such as a card number with a mistyped digit.
 
@@ -25,7 +25,9 @@ FORMATS = (
     r"\+[0-9][ ().0-9-]+[0-9]",
 )
 CANDIDATES = r"(?<![^\s@])[^\s@]++@[^\s@]++|(?<![0-9])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}+"
-#: Most candidates that the trees are fitted on; half as many set the threshold.
+#: Most digits of a proposed number.
+MOST_DIGITS = 19
+#: Most candidates that the trees are fitted on; all of them set the threshold.
 TRAINING_CANDIDATES = 20_000
 #: Share of candidates above the threshold that must be confirmed data.
 PRECISION = 0.95
@@ -74,8 +76,22 @@ def _features(text: Column, span: Column) -> Column:
         before == "+", before.rlike(r"\s"), before.rlike("[A-Za-z0-9]"), after.rlike("[A-Za-z0-9]"), after.rlike(r"[\s.,]"))))
 
 
+def _numbers(run: Column) -> Column:
+    """All spans of a run of digit groups that start and end with a group and have 7 to 19 digits."""
+    groups = _matches(run["value"], r"\(?[0-9]+")
+    value = lambda first, last: F.substring(run["value"], first["start"] + 1, last["end"] - first["start"])
+    spans = F.flatten(F.transform(groups, lambda first, i: F.transform(
+        F.slice(groups, i + 1, F.lit(MOST_DIGITS)), lambda last: F.struct(
+            (run["start"] + first["start"]).alias("start"), (run["start"] + last["end"]).alias("end"),
+            value(first, last).alias("value")))))
+    return F.filter(spans, lambda s: F.length(_digits(s["value"])).between(7, MOST_DIGITS))
+
+
 def find_spans(documents: DataFrame) -> DataFrame:
-    """doc_id, confirmed spans and candidates of each row; none for NULL and empty texts."""
+    """doc_id, confirmed spans and candidates of each row; none for NULL and empty texts.
+
+    A candidate is `known` if it coincides with confirmed data, and `free` if it overlaps none.
+    """
     text = F.coalesce("text", F.lit(""))
 
     def of_kind(number: int) -> Column:
@@ -84,14 +100,20 @@ def find_spans(documents: DataFrame) -> DataFrame:
             s["start"].alias("start"), F.lit(number).alias("kind"), s["end"].alias("end")))
 
     found = map(of_kind, range(len(KINDS)))
-    spans = documents.select("doc_id", text.alias("text"), F.array_sort(F.concat(*found)).alias("confirmed"),
-                             _matches(text, CANDIDATES).alias("proposed"))
+    runs = documents.select("doc_id", text.alias("text"), F.array_sort(F.concat(*found)).alias("confirmed"),
+                            _matches(text, CANDIDATES).alias("runs"))
+    spans = runs.select("doc_id", "text", "confirmed", F.flatten(F.transform("runs", lambda r: F.when(
+        r["value"].contains("@"), F.array(r)).otherwise(_numbers(r)))).alias("proposed"))
     digits = lambda s: F.length(_digits(s["value"]))
-    kind = lambda s: F.when(s["value"].contains("@"), 0).when(s["value"].rlike(r"^[0-9]+(\.[0-9]+){3}"), 1).when(
+    kind = lambda s: F.when(s["value"].contains("@"), 0).when(s["value"].rlike(r"^[0-9]+(\.[0-9]+){3}$"), 1).when(
         digits(s) >= 12, 2).otherwise(3)
+    overlap = lambda s: F.exists("confirmed", lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"]))
+    # A confirmed phone number starts with a plus sign, which candidates leave out.
+    same = lambda s: F.exists("confirmed", lambda c: (c["end"] == s["end"]) & (s["start"] - c["start"]).between(0, 1))
     return spans.select("doc_id", "confirmed", F.transform("proposed", lambda s: F.struct(
         s["start"].alias("start"), kind(s).alias("kind"), s["end"].alias("end"), _features(F.col("text"), s).alias("features"),
-        F.exists("confirmed", lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"])).alias("known"),
+        F.when(s["value"].contains("@"), overlap(s)).otherwise(same(s)).alias("known"), (~overlap(s)).alias("free"),
+        ((kind(s) == 2) & _confirmed("card", s["value"])).alias("valid"),
     )).alias("proposed"))
 
 
@@ -111,25 +133,25 @@ def tree_sql(description: str, features: str) -> str:
     return node()
 
 
-def train(proposed: DataFrame) -> tuple[str, float] | None:
-    """The trees' SQL over the array `features`, and the threshold; None if all candidates are alike.
+def train(proposed: DataFrame) -> tuple[str, int] | None:
+    """The trees' SQL over the array `features`, as a whole number, and the threshold; None if all candidates are alike.
 
-    `proposed` has features and known. The threshold is the lowest score from which on at least
-    `PRECISION` of the candidates kept for calibration are confirmed data.
+    `proposed` has features and known. The trees are fitted on a sample. The threshold is the lowest
+    score from which on at least `PRECISION` of all candidates are confirmed data.
     """
     rows = proposed.select("features", F.col("known").cast("double").alias("label"), F.xxhash64("features", "doc_id", "start").alias("draw"))
     path = f"{run_dir(proposed.sparkSession, 'personal_data')}/training"
-    rows.orderBy("draw").limit(TRAINING_CANDIDATES + TRAINING_CANDIDATES // 2).write.parquet(path)
-    rows = proposed.sparkSession.read.parquet(path)
-    fitted = rows.where("pmod(draw, 3) > 0")
+    rows.orderBy("draw").limit(TRAINING_CANDIDATES).write.parquet(path)
+    fitted = proposed.sparkSession.read.parquet(path)
     if fitted.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(featuresCol="vector", maxIter=8, maxDepth=3, seed=4).fit(
         fitted.select("label", array_to_vector("features").alias("vector")))
-    score = " + ".join(f"{w!r}D * ({tree_sql(t.toDebugString, 'features')})" for w, t in zip(model.treeWeights, model.trees))
-    scored = rows.where("pmod(draw, 3) = 0").select(F.expr(score).alias("score"), "label").groupBy("score").agg(
+    total = " + ".join(f"{w!r}D * ({tree_sql(t.toDebugString, 'features')})" for w, t in zip(model.treeWeights, model.trees))
+    score = f"CAST(FLOOR(10000 * ({total})) AS BIGINT)"
+    scored = rows.select(F.expr(score).alias("score"), "label").groupBy("score").agg(
         F.sum("label"), F.count("*")).orderBy(F.desc("score")).collect()
-    threshold, confirmed, total = float("inf"), 0.0, 0
+    threshold, confirmed, total = (1 << 63) - 1, 0.0, 0
     for value, hits, count in scored:
         confirmed, total = confirmed + hits, total + count
         if confirmed >= PRECISION * total:
@@ -137,23 +159,34 @@ def train(proposed: DataFrame) -> tuple[str, float] | None:
     return score, threshold
 
 
+def _apart(spans: Column) -> Column:
+    """Of overlapping spans the best: valid card numbers first, then by score, then the first and longest."""
+    ranked = F.array_sort(F.transform(spans, lambda s: F.struct(
+        (~s["valid"]).alias("invalid"), (-s["score"]).alias("rank"), s["start"].alias("start"), (-s["end"]).alias("last"),
+        s["kind"].alias("kind"))))
+    span = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), (-s["last"]).alias("end"))
+    kind = "array<struct<start:int,kind:int,end:int>>"
+    return F.array_sort(F.aggregate(ranked, F.array().cast(kind), lambda kept, s: F.when(
+        F.exists(kept, lambda k: (k["start"] < -s["last"]) & (s["start"] < k["end"])), kept).otherwise(
+        F.concat(kept, F.array(span(s)))).cast(kind)))
+
+
 def personal_data(documents: DataFrame) -> DataFrame:
     """All personal data of each row of `documents`: doc_id, `confirmed` and `added`.
 
     Both are arrays of start, kind (place in `KINDS`) and end in code points, in order. Added
-    spans never overlap confirmed ones.
+    spans overlap neither confirmed ones nor each other.
     """
     spark = documents.sparkSession
     path = f"{run_dir(spark, 'personal_data')}/spans"
     find_spans(documents).write.parquet(path)
     found = spark.read.parquet(path)
-    trained = train(found.select("doc_id", F.explode("proposed").alias("c")).select("doc_id", "c.*"))
-    rule = "false"
-    if trained:
-        score, threshold = trained
-        rule = f"NOT c.known AND ({score.replace('features[', 'c.features[')}) >= double('{threshold!r}')"
-    return found.select("doc_id", "confirmed", F.expr(
-        f"transform(filter(proposed, c -> {rule}), c -> struct(c.start AS start, c.kind AS kind, c.end AS end))").alias("added"))
+    # Parts of confirmed data, and what reaches into it, are no examples of either side.
+    trained = train(found.select("doc_id", F.explode("proposed").alias("c")).select("doc_id", "c.*").where("known or free"))
+    score, threshold = trained or ("0L", 1)
+    likely = F.expr(f"""filter(transform(filter(proposed, c -> c.free), c -> struct(c.start AS start, c.kind AS kind,
+        c.end AS end, c.valid AS valid, {score.replace('features[', 'c.features[')} AS score)), c -> c.score >= {threshold}L)""")
+    return found.select("doc_id", "confirmed", likely.alias("likely")).select("doc_id", "confirmed", _apart(F.col("likely")).alias("added"))
 
 
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
