@@ -181,11 +181,13 @@ def personal_data(documents: DataFrame) -> DataFrame:
     path = f"{run_dir(spark, 'personal_data')}/spans"
     find_spans(documents).write.parquet(path)
     found = spark.read.parquet(path)
+    # A card number with the right check digit need only look more like confirmed data than not.
     # Parts of confirmed data, and what reaches into it, are no examples of either side.
     trained = train(found.select("doc_id", F.explode("proposed").alias("c")).select("doc_id", "c.*").where("known or free"))
     score, threshold = trained or ("0L", 1)
     likely = F.expr(f"""filter(transform(filter(proposed, c -> c.free), c -> struct(c.start AS start, c.kind AS kind,
-        c.end AS end, c.valid AS valid, {score.replace('features[', 'c.features[')} AS score)), c -> c.score >= {threshold}L)""")
+        c.end AS end, c.valid AS valid, {score.replace('features[', 'c.features[')} AS score)),
+        c -> c.score >= {threshold}L OR (c.valid AND c.score > 0))""")
     return found.select("doc_id", "confirmed", likely.alias("likely")).select("doc_id", "confirmed", _apart(F.col("likely")).alias("added"))
 
 

@@ -162,6 +162,7 @@ def test_personal_data_formats(spark, empty):
 def test_card_numbers_side_by_side_are_both_found(spark):
     """Two numbers in a row are too long for one card, and so are not confirmed. All numbers are made up."""
     rows = [(i, f"card 4111 1111 1111 1111 of order {i:08d} today") for i in range(300)]
+    rows += [(i, f"card 4111 1111 1111 1112 of order {i:08d} today") for i in range(301, 500)]  # a wrong check digit
     text = "cards 4111 1111 1111 1111 5500 0000 0000 0004 today"
     found = personal_data.personal_data(spark.createDataFrame([*rows, (300, text)], "doc_id long, text string"))
     row = found.where("doc_id = 300").first()
