@@ -7,7 +7,10 @@ quoted and unquoted numbers read the same and a bad value casts to NULL for that
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +64,32 @@ def is_json(text: Column) -> Column:
     return F.coalesce(F.get(items, F.lit(1)) == mark, F.lit(False))
 
 
+#: Spark's setting for VARIANT values of objects that repeat a key, which is valid JSON.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+@contextmanager
+def repeated_keys(spark: SparkSession) -> Iterator[None]:
+    """DataFrames built in this context read a repeated key with its last value, not as an error.
+
+    Spark notes the setting when it analyses an expression, so the session is left as it was.
+    """
+    before = spark.conf.get(REPEATED_KEYS)
+    spark.conf.set(REPEATED_KEYS, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REPEATED_KEYS, before)
+
+
+def marked_variant(text: Column) -> Column:
+    """A JSON text as the first item of a VARIANT array whose second item is the text's own hash.
+
+    One parse so gives both the value and, as in ``is_json``, whether the text is just one value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
 def as_long(text: Column) -> Column:
     """Text to long; NULL when it does not cast."""
     return text.try_cast(T.LongType())

@@ -44,10 +44,12 @@ def ntz_from_epoch_micros(micros: Column) -> Column:
 def utc_instant(text: Column) -> Column:
     """ISO-8601 text with its UTC offset applied, as a UTC TIMESTAMP_NTZ.
 
-    Text without an offset is read as UTC.
+    Text without an offset is read as UTC, and a date without a time as its midnight.
     """
-    has_zone = text.rlike(r"([zZ]|[+-][0-9]{2}(:?[0-9]{2})?)$")
-    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    text = F.regexp_replace(text, r"^([^:]*:[0-9]{2})($|[zZ+-])", "$1:00$2")  # times without seconds
+    has_zone = text.rlike(r":.*([zZ]|[+-][0-9]{2}(:?[0-9]{2})?)$")
+    zoned = F.when(has_zone, text).when(text.contains(":"), F.concat(text, F.lit("Z"))).otherwise(
+        F.concat(text, F.lit("T00:00:00Z")))
     ts = F.try_to_timestamp(zoned)
     return ntz_from_epoch_micros(F.unix_micros(ts))
 

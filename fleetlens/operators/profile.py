@@ -225,11 +225,26 @@ def config_profile(responses: DataFrame, urls: DataFrame) -> DataFrame:
     return profiles(responses, urls).select(*profile_columns())
 
 
+#: What a stored profile holds in place of a metric without a value; other sizes hold 'n/a'.
+ABSENT = {"dhisDataSourceCount": False, "countOfJsonForms": False}
+
+
+def _stored(metric: str) -> Column:
+    value = F.col(metric)
+    if metric == "uhcEnabled":
+        return F.when(value, value.cast("variant")).otherwise(F.lit("disabled").cast("variant"))
+    if metric in SIZE_METRICS:
+        return F.coalesce(value.cast("variant"), F.lit(ABSENT.get(metric, "n/a")).cast("variant"))
+    return value.cast("variant")
+
+
 def analysis_document(profile: DataFrame) -> Column:
     """The stored analysis document of a config_profile row: a flat JSON object of the metrics,
-    with ``permission.<name>`` counts and ``transitions.<name>`` flags ('true' or '')."""
-    fixed = F.create_map(*[x for c in ["url", "status", *PROFILE_METRICS]
-                           for x in (F.lit(c), F.col(c).cast("variant"))])
+    with ``permission.<name>`` counts and ``transitions.<name>`` flags ('true' or '').
+
+    Sizes without a value are 'n/a', or false for data sets and forms; a switched-off
+    ``uhcEnabled`` is 'disabled'."""
+    fixed = F.create_map(*[x for c in ["url", "status", *PROFILE_METRICS] for x in (F.lit(c), _stored(c))])
     perms = F.transform_values(
         F.transform_keys("permissions", lambda k, v: F.concat(F.lit("permission."), k)),
         lambda k, v: v.cast("variant"))

@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.jsonpaths import as_double, as_long, fingerprint, parse_text, with_top_fields
+from fleetlens.functions.jsonpaths import as_double, as_long, fingerprint, parse_text, repeated_keys, with_top_fields
 from fleetlens.functions.timecols import epoch_ms_to_date, local_instant, ntz, utc_instant
+from fleetlens.functions.truthy import is_string
 from fleetlens.operators.windows import first_record_day, purge_cutoff
 from fleetlens.params import DEFAULT_AS_OF
 from fleetlens.sources.docfields import ensure_fields
@@ -69,16 +70,19 @@ def purge_logs(docs: DataFrame, tenants: DataFrame, as_of: datetime = DEFAULT_AS
     logs = fields.where(F.col("_id").startswith(PURGE_PREFIX)).select(
         "partner_name", "doc", F.col("_id").alias("doc_id")
     ).distinct()
-    v = F.try_parse_json("doc")
+    members = F.from_json("doc", "map<string,string>")
+    with repeated_keys(docs.sparkSession):
+        # The text of a value has the document's own order of keys; only a text value lacks its quotes.
+        skipped = F.try_variant_get(F.try_parse_json("doc"), "$.skipped_contacts", "variant")
+        logs = logs.select("partner_name", "doc_id", members.alias("j"), F.when(is_string(skipped), F.to_json(skipped)).alias("quoted"))
+    field = lambda name: F.try_element_at(F.filter(F.map_entries("j"), lambda e: e["key"] == name), F.lit(-1))["value"]
     out = logs.select(
         "partner_name",
         "doc_id",
-        utc_instant(F.try_variant_get(v, "$.date", "string")).alias("completion_date"),
-        F.bround(
-            as_double(F.try_variant_get(v, "$.duration", "string")) / F.lit(60000.0), 0
-        ).try_cast("int").alias("duration_minutes"),
-        F.to_json(F.try_variant_get(v, "$.skipped_contacts", "variant")).alias("skipped_contacts"),
-        F.try_variant_get(v, "$.error", "string").alias("error"),
+        utc_instant(field("date")).alias("completion_date"),
+        F.bround(as_double(field("duration")) / F.lit(60000.0), 0).try_cast("int").alias("duration_minutes"),
+        F.coalesce("quoted", field("skipped_contacts")).alias("skipped_contacts"),
+        field("error").alias("error"),
     )
     return out.where(F.col("completion_date") > ntz(purge_cutoff(as_of)))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.jsonpaths import STRICT, is_json
+from fleetlens.functions.jsonpaths import STRICT, is_json, marked_variant, repeated_keys
 from fleetlens.functions.truthy import json_type
 
 # Endpoints in the order the scraper reads them.
@@ -86,12 +86,18 @@ def with_parsed_replies(scrapes: DataFrame) -> DataFrame:
     The users and forms replies grow with the instance, beyond what a VARIANT can hold, so they
     are arrays ``<endpoint>_rows`` with one VARIANT per row instead.
     """
-    s = scrapes.select("*", *[is_json(F.col(f"{e}.body")).alias(f"{e}_valid") for e in JSON_REPLIES])
-    s = s.select(
-        "*",
-        *[F.when(F.col(f"{e}_valid"), F.try_parse_json(F.col(f"{e}.body"))).alias(f"{e}_v")
-          for e in JSON_REPLIES if e not in LISTS],
-        *[F.when(F.col(f"{e}_valid"), reply_rows(F.col(f"{e}.body"))).alias(f"{e}_rows") for e in LISTS])
+    single = [e for e in JSON_REPLIES if e not in LISTS]
+    with repeated_keys(scrapes.sparkSession):
+        s = scrapes.select("*", *[marked_variant(F.col(f"{e}.body")).alias(f"{e}_m") for e in single],
+                           *[is_json(F.col(f"{e}.body")).alias(f"{e}_valid") for e in LISTS])
+        # A text that no VARIANT can hold, or that is not one value, is looked at again.
+        s = s.select("*", *[F.coalesce(
+            F.try_variant_get(f"{e}_m", "$[1]", "bigint") == F.xxhash64(f"{e}.body"), is_json(F.col(f"{e}.body"))).alias(f"{e}_valid")
+            for e in single])
+        s = s.select(
+            "*", *[F.when(F.col(f"{e}_valid"), F.try_variant_get(f"{e}_m", "$[0]", "variant")).alias(f"{e}_v") for e in single],
+            *[F.when(F.col(f"{e}_valid"), reply_rows(F.col(f"{e}.body"))).alias(f"{e}_rows") for e in LISTS])
+    s = s.drop(*[f"{e}_m" for e in single])
     s = s.select("*", settings_doc_text().alias("settings_doc"))
     s = s.select("*", F.when(F.col("settings_doc") == F.col("settings.body"), parsed("settings"))
                  .when(F.col("settings_doc").isNotNull(), parsed("design_doc")).alias("doc_v"))
@@ -135,10 +141,10 @@ def settings_body(doc: Column) -> Column:
 def with_status(scrapes: DataFrame) -> DataFrame:
     """Add outcome ('ok', 'error', 'crash') and status text to scrapes with parsed replies.
 
-    A failed ping is an error. A crash is the first failed step in scrape order: monitoring
-    (non-2xx, or JSON that does not parse), data sources (for dashboard clients: missing,
-    unparsable or not successful), users (access > 2, unparsable), settings (access > 1, no
-    usable document), forms (access > 1, unparsable).
+    A failed ping is an error. A crash is the first failed step in scrape order. A step fails when
+    its reply is missing or does not parse: monitoring (also with a status outside 2xx; an HTML
+    page will do), data sources (for dashboard clients; also when not successful), users (access > 2),
+    settings (access > 1, neither a settings nor a design document), forms (access > 1).
     """
     level = F.coalesce(F.col("access_level"), F.lit(0))
     mon_status = F.col("monitoring.http_status")
@@ -151,14 +157,15 @@ def with_status(scrapes: DataFrame) -> DataFrame:
         & F.coalesce(F.try_variant_get(ds_success, "$", "boolean"), F.lit(False))
     )
     checks = [
-        (F.col("monitoring").isNotNull() & ~F.coalesce(mon_status.between(200, 299), F.lit(False)),
+        (F.col("monitoring").isNull(), F.lit("monitoring reply missing")),
+        (~F.coalesce(mon_status.between(200, 299), F.lit(False)),
          F.concat(F.lit("monitoring replied "), F.coalesce(mon_status.cast("string"), F.lit("no status")))),
-        (F.col("monitoring").isNotNull() & mon_json & ~F.col("monitoring_valid"),
+        (mon_json & ~F.col("monitoring_valid"),
          F.lit("monitoring reply is not valid JSON")),
         (F.col("has_client") & ~ds_ok, F.lit("data sources reply missing, invalid or unsuccessful")),
-        ((level > 2) & F.col("users").isNotNull() & ~F.col("users_valid"), F.lit("users reply is not valid JSON")),
+        ((level > 2) & ~F.col("users_valid"), F.lit("users reply missing or not valid JSON")),
         ((level > 1) & F.col("settings_doc").isNull(), F.lit("no usable settings or design document")),
-        ((level > 1) & F.col("forms").isNotNull() & ~F.col("forms_valid"), F.lit("forms reply is not valid JSON")),
+        ((level > 1) & ~F.col("forms_valid"), F.lit("forms reply missing or not valid JSON")),
     ]
     crash = F.lit(None).cast("string")
     for cond, msg in reversed(checks):
@@ -224,7 +231,8 @@ def redact_document(doc_text: Column, doc_v: Column | None = None) -> Column:
 
 def redact_settings(resolved: DataFrame) -> DataFrame:
     """Redacted settings documents, one per resolved row."""
-    return resolved.select(*K, redact_document(F.col("settings_doc")).alias("settings_doc"))
+    with repeated_keys(resolved.sparkSession):
+        return resolved.select(*K, redact_document(F.col("settings_doc")).alias("settings_doc"))
 
 
 def snapshot_rows(responses: DataFrame, urls: DataFrame) -> DataFrame:

@@ -31,10 +31,15 @@ def canonical(value: object) -> str:
     return json.dumps(value, ensure_ascii=False).encode("utf-8", "replace").decode()
 
 
+def refuse(constant: str) -> None:
+    """NaN and Infinity are no JSON."""
+    raise ValueError(constant)
+
+
 def settings_body(doc: str | None) -> str | None:
     """The settings of a stored document as canonical text; None unless they are an object."""
     try:
-        parsed = json.loads(doc or "", parse_int=number, parse_float=number)
+        parsed = json.loads(doc or "", parse_int=number, parse_float=number, parse_constant=refuse)
         app = parsed.get("app_settings") if isinstance(parsed, dict) else None
         body = parsed.get("settings") if isinstance(parsed, dict) and (app is None or app is False) else app
         return canonical(body) if isinstance(body, dict) else None

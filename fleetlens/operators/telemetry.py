@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.jsonpaths import with_top_fields
@@ -207,3 +207,27 @@ def low_disk_users(devices: DataFrame, tenants: DataFrame, threshold_mb: int = L
         F.max(F.struct("period_start", (-F.col("mb")).alias("neg_mb"))).alias("r")
     )
     return picked.select("partner_name", "user_name", (-F.col("r.neg_mb")).alias("free_storage_mb"))
+
+
+def metric_outliers(metrics: DataFrame, tenants: DataFrame, limit: float = 5) -> DataFrame:
+    """Tenants whose mean value for a metric lies far from the fleet's median on a day.
+
+    Far is more than ``limit`` times the median distance of all tenants from that median. Rows
+    without a count or with a sum that is not finite are left out. A metric's day holds one value
+    per tenant, so its medians are taken inside one small row.
+    """
+    usable = (F.col("count") > 0) & F.col("sum").isNotNull() & ~F.isnan("sum") & (F.abs("sum") != float("inf"))
+    values = tenant_scan(metrics.where(usable), tenants).groupBy("partner_name", F.col("period_start").alias("day"), "metric").agg(
+        (F.sum("sum") / F.sum("count")).alias("value"))
+
+    def middle(ordered: Column) -> Column:
+        n = F.size(ordered)
+        return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+    fleet = values.groupBy("day", "metric").agg(F.sort_array(F.collect_list(F.struct("value", "partner_name"))).alias("all"))
+    fleet = fleet.withColumn("median", middle(F.col("all.value")))
+    far = lambda x: F.when(F.abs(x - F.col("median")) >= F.abs("median") * 1e-9, F.abs(x - F.col("median"))).otherwise(0.0)
+    fleet = fleet.withColumn("deviation", middle(F.array_sort(F.transform("all.value", far))))
+    outliers = F.filter("all", lambda t: far(t["value"]) > F.col("deviation") * limit)
+    return fleet.select("day", "metric", "median", "deviation", F.size("all").cast("long").alias("tenants"), F.explode(outliers).alias("t")).select(
+        "t.partner_name", "day", "metric", "t.value", "median", "deviation", "tenants")

@@ -8,7 +8,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.operators import checks, feeds, fleet, profile, records, scorecard, scrapes, settings, snapshots, tasks, telemetry, workers
+from fleetlens.operators import (
+    activity, checks, feeds, fleet, history, profile, records, scorecard, scrapes, settings, snapshots, tasks, telemetry, workers,
+)
 from fleetlens.params import DEFAULT_AS_OF, DEFAULT_PREFIX
 from fleetlens.sources.tables import Tables
 from fleetlens.sources.tenancy import tenant_scan as _tenant_scan
@@ -348,3 +350,38 @@ def settings_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def worker_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return workers.worker_retention(t.forms, t.docs, t.tenants)
+
+
+def version_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return history.version_in_force(t.docs, t.meta, t.snapshots, t.urls, t.tenants)
+
+
+def instance_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return history.instance_outages(t.snapshots, t.urls)
+
+
+def backlog_shifts(spark: SparkSession, tables_dir: str, least: int = 3) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return history.backlog_shifts(t.snapshots, t.urls, least)
+
+
+def worker_survival(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return activity.worker_survival(t.devices, t.tenants, as_of)
+
+
+def rolling_active_users(spark: SparkSession, tables_dir: str, days: int = activity.ROLLING_DAYS, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return activity.rolling_active_users(t.devices, t.tenants, days, as_of)
+
+
+def metric_outliers(spark: SparkSession, tables_dir: str, limit: float = 5) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return telemetry.metric_outliers(t.metrics, t.tenants, limit)
+
+
+def broken_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return checks.broken_references(t.forms, t.docs, t.devices, t.meta, t.tenants, t.urls)

@@ -13,7 +13,7 @@ from fleetlens.plans import export, ingest, refresh, validate
 from fleetlens.plans.storage import run_dir
 from fleetlens.sources import landing
 from fleetlens.sources.tables import Tables, table_glob
-from fleetlens.streaming import scrape_stream, tasks_stream
+from fleetlens.streaming import scrape_stream, silence_stream, tasks_stream
 
 
 def docs_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +57,16 @@ def tasks_by_state_stream(spark: SparkSession, tables_dir: str, as_of: datetime
         f"{run}/counts", f"{run}/checkpoint", as_of)
 
 
+def silent_instances_stream(
+    spark: SparkSession, tables_dir: str, hours: int = silence_stream.SILENT_HOURS, as_of: datetime = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Stream the snapshot log and return the silences of its instances once drained."""
+    run = run_dir(spark, "silent_instances_stream")
+    return silence_stream.silent_instances_stream(
+        spark, table_glob(tables_dir, "snapshots"), Tables(spark, tables_dir).urls,
+        f"{run}/silences", f"{run}/checkpoint", hours, as_of)
+
+
 def report_refresh(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF, prefix: str = DEFAULT_PREFIX,
                    audit_path: str | None = None) -> DataFrame:
     """Refresh every stored report into a new warehouse folder; returns the audit rows.

@@ -39,6 +39,7 @@ def test_large_and_odd_replies(spark, tmp_dir):
         ("ping", "{}"), ("settings", '{"settings": {}}'), ("forms", '{"rows": []}'),
         ("monitoring", {1: '{"a":1,"a":2}', 2: '{"a":1} <html>', 3: "{}"}[i]),
     ]]
+    replies += [(i, AT, "users", 200, "application/json", None, "{}") for i in (2, 3)]
     columns = "url_id long, created timestamp_ntz, endpoint string, http_status int, content_type string, error string, body string"
     # Beside its users, this reply holds one text of 40 million characters.
     note = F.repeat(F.char(F.col("id") + 120), F.lit(40_000_000))

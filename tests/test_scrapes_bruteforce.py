@@ -97,7 +97,7 @@ def status(g, reg):
     client = bool((reg or {}).get("dashboard_client_id"))
     mon = g.get("monitoring")
     crash = False
-    if mon is not None and not (mon["http_status"] is not None and 200 <= mon["http_status"] <= 299):
+    if mon is None or not (mon["http_status"] is not None and 200 <= mon["http_status"] <= 299):
         crash = True
     if mon is not None and "json" in (mon["content_type"] or "").lower() and parse(mon) is None:
         crash = True
@@ -105,11 +105,11 @@ def status(g, reg):
         ds = parse(g.get("datasources"))
         if get(ds, "meta", "success") is not True:
             crash = True
-    if level > 2 and g.get("users") is not None and parse(g["users"]) is None:
+    if level > 2 and parse(g.get("users")) is None:
         crash = True
     if level > 1 and settings_doc(g)[0] is None:
         crash = True
-    if level > 1 and g.get("forms") is not None and parse(g["forms"]) is None:
+    if level > 1 and parse(g.get("forms")) is None:
         crash = True
     return ("crash", None) if crash else ("ok", "ok")
 
@@ -289,6 +289,10 @@ def test_snapshot_rows_match_direct_computation(spark, data_root, folder):
             want.add((url_id, "settings", created, json.dumps(redacted(settings_doc(g)[1]), sort_keys=True)))
             p = profile_of(g, reg)
             flat = {k: v for k, v in p.items() if k not in ("permissions", "transitions")}
+            for k in profile.SIZE_METRICS:
+                if flat[k] is None:
+                    flat[k] = False if k in ("dhisDataSourceCount", "countOfJsonForms") else "n/a"
+            flat["uhcEnabled"] = flat["uhcEnabled"] or "disabled"
             flat.update({f"permission.{k}": v for k, v in p["permissions"].items()})
             flat.update({f"transitions.{k}": "true" if v else "" for k, v in p["transitions"].items()})
             want.add((url_id, "analysis", created, json.dumps(flat, sort_keys=True)))
