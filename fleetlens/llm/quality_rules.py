@@ -8,10 +8,12 @@ per n-gram; a fixed threshold decides. Two plain rules reject documents that are
 mostly repeat themselves.
 """
 
+from functools import reduce
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from fleetlens.llm.statistics import text_statistics
@@ -22,6 +24,8 @@ NGRAM, BUCKET_BITS = 4, 14
 #: N-grams of a language's whole corpus that are mixed into its trusted ones, so that a language with
 #: few or no trusted documents is judged mildly or not at all.
 PRIOR = 30_000
+#: Trusted documents whose ids are sent to the tasks at once. More ids take several passes.
+PASS_IDS = 4_000_000
 #: Languages whose counts a task holds at once, about.
 LANGUAGES = 100
 #: Documents whose score per n-gram is below this are rejected.
@@ -53,18 +57,30 @@ def _mean_ratio(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
     return out / np.maximum(sizes - NGRAM + 1, 1)
 
 
+def _passes(trusted_ids: DataFrame) -> Iterator[np.ndarray]:
+    """Hashes of the ids in sorted runs of bounded size; the driver holds one run at a time."""
+    run = []
+    for row in trusted_ids.where("doc_id is not null").select(F.xxhash64("doc_id")).distinct().toLocalIterator():
+        run.append(row[0])
+        if len(run) >= PASS_IDS:
+            yield np.sort(np.array(run, np.int64))
+            run = []
+    yield np.sort(np.array(run, np.int64))
+
+
 def log_ratios(documents: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     """Log of target over corpus probability for each hash bucket, with one added to every count.
 
     The corpus side counts all documents, the target those that `trusted_ids` (doc_id) names. If
     `documents` has a column `lang`, each language gets the same share of the target as of the
     corpus. Without trusted documents, all ratios are 0.
+
+    The ids go to the texts, in as many passes as it takes, so no text is shuffled.
     """
-    trusted = trusted_ids.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
+    spark = documents.sparkSession
     lang = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
-    marked = documents.select("doc_id", "text", lang.alias("lang")).join(
-        trusted, F.col("doc_id") == F.col("trusted_id"), "left"
-    ).select("text", "lang", F.col("trusted_id").isNotNull().alias("trusted"))
+    key = F.col("doc_id").cast(trusted_ids.schema["doc_id"].dataType)  # only values of one type have equal hashes
+    keyed = documents.select("text", lang.alias("lang"), F.when(key.isNotNull(), F.xxhash64(key)).alias("key"))
 
     def rows(totals: dict[str | None, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for name, (others, target) in totals.items():
@@ -75,10 +91,16 @@ def log_ratios(documents: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
                 ["lang", "bucket", "corpus", "target"],
             )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(ids: np.ndarray) -> DataFrame:
+        shared = spark.sparkContext.broadcast(ids)
+        return keyed.mapInArrow(lambda batches: count(batches, shared.value), "lang string, bucket int, corpus long, target long")
+
+    def count(batches: Iterator[pa.RecordBatch], ids: np.ndarray) -> Iterator[pa.RecordBatch]:
         totals: dict[str | None, np.ndarray] = {}
         for batch in batches:
-            for part in slices(batch):
+            keys = pc.fill_null(batch.column("key"), 0).to_numpy()
+            trusted = pa.array(np.isin(keys, ids) & batch.column("key").is_valid().to_numpy(zero_copy_only=False))
+            for part in slices(batch.append_column("trusted", trusted)):
                 offsets, data = string_parts(part.column("text"))
                 buckets, inside = _ngrams(offsets, data)
                 langs = part.column("lang").dictionary_encode(null_encoding="encode")
@@ -97,7 +119,8 @@ def log_ratios(documents: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     weighted = F.round((F.col("target") + PRIOR * F.col("corpus") / F.col("all_corpus"))
                        * F.col("all_corpus") / (F.col("all_target") + PRIOR)).cast("long")
     counts = (
-        marked.mapInArrow(count, "lang string, bucket int, corpus long, target long")
+        reduce(DataFrame.union, [counted(ids) if not k else counted(ids).where("target > 0").withColumn("corpus", F.lit(0).cast("long"))
+                                 for k, ids in enumerate(_passes(trusted_ids))])
         .groupBy("lang", "bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target"))
         .withColumns({"all_corpus": F.sum("corpus").over(of_lang), "all_target": F.sum("target").over(of_lang)})
         .groupBy("bucket").agg(F.sum("corpus"), F.sum(weighted)).collect()
