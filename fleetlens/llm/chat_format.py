@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-from fleetlens.llm.token_table import Encoder
+from fleetlens.llm.token_table import Encoder, worker_encoder
 from fleetlens.plans.storage import run_dir
 
 START, SAYS, END = "<|start|>", "<|says|>", "<|end|>"
@@ -132,7 +132,7 @@ def format_conversations(conversations: DataFrame, tokenizer: str) -> DataFrame:
     ranges = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, current, path = Encoder(tokenizer), Sequence(), []
+        encoder, current, path = worker_encoder(tokenizer), Sequence(), []
         schema = None
         for batch in batches:
             schema = schema or pa.schema([

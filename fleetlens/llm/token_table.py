@@ -14,6 +14,7 @@ partition, holds the number of tokens before each partition.
 
 import os
 import zlib
+from functools import lru_cache
 from typing import Iterator, Mapping
 
 import numpy as np
@@ -30,8 +31,8 @@ LEVELS = 4
 RANK_BLOCK = 512
 #: A segment is closed once it holds this many tokens; one document is never split.
 SEGMENT_TOKENS = 1 << 20
-#: Distinct pieces of text whose ids a task remembers.
-REMEMBERED = 400_000
+#: Distinct pieces of text whose ids a Python worker remembers.
+REMEMBERED = 1_000_000
 #: Pieces that are encoded as one text; the tokenizer is slower on longer ones.
 LINES = 200
 
@@ -82,12 +83,17 @@ def token_at(levels: Mapping[str, bytes], i: int) -> int:
     return value
 
 
+_LETTER, _STOP = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_STOP[[*b".,;:!?"]] = True
+
+
 class Encoder:
     """Encodes whole texts with a byte-level BPE tokenizer, each distinct piece of text once.
 
     Such a tokenizer never joins a space to what stands before it, so a text may be cut before
     a space that has a visible ASCII character on either side, and around a line feed that has one on
-    both. Pieces recur, whole texts don't.
+    both. Nor does it join punctuation to a letter before it. Pieces recur, whole texts don't.
 
     The tokenizer's added tokens, such as an end-of-text marker, are found before the rest is split,
     and so change how spaces beside them are joined. A text that holds one is never cut.
@@ -127,6 +133,7 @@ class Encoder:
             cut[1:-2] = (data[1:-1] == 32) & (visible[:-2] | visible[2:])
             feeds = np.flatnonzero((data[1:-1] == 10) & visible[:-2] & visible[2:]) + 1
             cut[feeds] = cut[feeds + 1] = True
+            cut[1:-1] |= _STOP[data[1:]] & _LETTER[data[:-1]]
         for token in self.added:
             for i in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
                 cut[offsets[i] : offsets[i + 1]] = False
@@ -136,8 +143,8 @@ class Encoder:
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         coded = strings(cuts, data.tobytes()).dictionary_encode()
         pieces = coded.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if len(self.known) > REMEMBERED:  # frequent pieces are in this slice too
+            self.known = {p: self.known[p] for p in pieces if p in self.known}
         self._learn([p for p in pieces if p not in self.known])
         found = [self.known[p] for p in pieces]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
@@ -150,6 +157,12 @@ class Encoder:
         return ids, np.diff(np.concatenate([[0], ends])[np.searchsorted(cuts, offsets)])
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer: str) -> Encoder:
+    """The encoder of this Python worker, which serves one task after another."""
+    return Encoder(tokenizer)
+
+
 def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, path: str) -> None:
     """Encode all documents in ascending doc_id order and write them under the new folder `path`.
 
@@ -159,7 +172,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, path: str) -
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, segment, written = Encoder(tokenizer), 0, 0, 0
+        encoder, part, segment, written = worker_encoder(tokenizer), 0, 0, 0
         waiting: list[tuple[list, np.ndarray, np.ndarray]] = []
 
         def close() -> pa.RecordBatch:
