@@ -136,6 +136,10 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 0)
         _cutoffs(rows.where("not long"), left).select(F.col("source").alias("short_source"), F.col("cutoff").alias("short_cutoff")),
         F.col("source").eqNullSafe(F.col("short_source")), "left",
     ).select(F.col("source").alias("cut_source"), "long_cutoff", "short_cutoff")
+    # Like the plan, one row per source once it is written, so Spark sends it to the documents.
+    last_path = f"{run_dir(spark, 'source_mixing')}/last"
+    cuts.write.parquet(last_path)
+    cuts = spark.read.parquet(last_path)
 
     cutoff = F.when(F.col("long"), F.col("long_cutoff")).otherwise(F.col("short_cutoff"))
     extra = F.coalesce((F.col("rank") <= cutoff).cast("long"), F.lit(0))
