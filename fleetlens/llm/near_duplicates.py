@@ -20,7 +20,7 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.words import LOWER, mix, slices, split_words, windows
@@ -36,6 +36,9 @@ MISS = 1e-4
 #: Members of a bucket that are compared with each other in one step, at most about.
 BLOCK = 512
 
+#: A document's number in `keep_one_of_each`, beside its own columns.
+_NUMBER = "number of the document"
+
 _RANDOM = np.random.default_rng(8)
 _XOR = _RANDOM.integers(0, 1 << 32, (HASHES, 1), dtype=np.uint32)
 _TIMES = _RANDOM.integers(0, 1 << 32, (HASHES, 1), dtype=np.uint32) | np.uint32(1)
@@ -273,6 +276,25 @@ def duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, tables: str) -> DataFrame:
-    """The rows of `documents` without near copies: five-word shingles, similarity of 80 % or more."""
-    copies = near_duplicates(documents).where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    """The rows of `documents` without near copies: five-word shingles, similarity of 80 % or more.
+
+    Of a group of copies the smallest doc_id stays, and of several rows with that doc_id the first by
+    text. Texts without words are no copies of each other. Rows without a doc_id are documents of
+    their own, and stay only if no document with one is a copy of theirs.
+    """
+    root = run_dir(spark, "keep_one")
+    # The numbers must not change between the steps, so the rows without doc_id are written with them.
+    lost = documents.where("doc_id is null").withColumn(_NUMBER, F.monotonically_increasing_id() + F.lit(1 << 62))
+    lost.write.parquet(f"{root}/lost")
+    numbered = documents.where("doc_id is not null").withColumn(_NUMBER, F.col("doc_id").cast("long")).unionByName(
+        spark.read.schema(lost.schema).parquet(f"{root}/lost"))
+    found = near_duplicates(numbered.select(F.col(_NUMBER).alias("doc_id"), "text"))
+    found.groupBy("doc_id").agg(F.max(F.col("doc_id") != F.col("component_id")).alias("copy"), F.count("*").alias("rows")).where(
+        "copy or rows > 1").write.parquet(f"{root}/found")
+    found = spark.read.parquet(f"{root}/found").withColumnRenamed("doc_id", _NUMBER)
+    kept = numbered.join(found.where("copy").select(_NUMBER), _NUMBER, "left_anti")
+    again = found.where("not copy and rows > 1").select(_NUMBER)
+    # Only rows whose doc_id occurs again are brought together to keep one.
+    first = F.row_number().over(Window.partitionBy(_NUMBER).orderBy("text"))
+    one = kept.join(again, _NUMBER, "left_semi").withColumn("place of the row", first).where("`place of the row` = 1")
+    return kept.join(again, _NUMBER, "left_anti").select(*documents.columns).union(one.select(*documents.columns))
