@@ -4,7 +4,8 @@ An archive file's records are hashed with SHA-256. A tree stands over the file's
 covers `LEAF_BYTES` bytes and hashes the records that start there, in order; each node above
 covers `FAN_OUT` neighbours. Because nodes cover fixed offset ranges, a damaged, lost or added
 record changes only the nodes above it. The audit compares the roots and goes down only where two
-nodes differ.
+nodes differ. A lost record may also shift all that follow it in its file, so the records under
+differing leaves are matched by their ids and hashes, not by their places.
 """
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -14,29 +15,32 @@ from fleetlens.plans.storage import run_dir
 LEAF_BYTES, FAN_OUT, LEVELS = 1 << 16, 16, 5
 
 
-def warc_records(pages: DataFrame, pages_per_file: int = 1000) -> DataFrame:
-    """Lay out `pages` (page_id, url, html) as WARC response records in files of bounded length.
+def warc_records(pages: DataFrame, pages_per_file: int = 1000, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+    """Lay out `pages` (page_id, url, html) as WARC resource records in files of bounded length.
 
     Returns file (long), offset (long), record_id (long) and record (binary: header, body and
     the two closing line breaks). NULL urls and bodies are empty; rows without page_id are left
-    out, as a record needs an identifier.
+    out, as a record needs an identifier. `date` is when the pages were captured.
     """
     body = F.coalesce("html", F.lit(""))
     header = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"),
-        F.lit(">\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")), F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
+        F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")), F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
         F.octet_length(body).cast("string"), F.lit("\r\n\r\n"))
-    order = Window.partitionBy("file").orderBy("record_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
-    return (
+    return place_records(
         pages.where("page_id is not null").select(
             F.floor(F.col("page_id") / pages_per_file).alias("file"), F.col("page_id").cast("long").alias("record_id"),
             F.concat(header, body, F.lit("\r\n\r\n")).cast("binary").alias("record"))
-        .withColumn("digest", F.sha2("record", 256))
-        .withColumn("offset", F.coalesce(F.sum(F.octet_length("record")).over(order), F.lit(0)))
-        .select("file", "offset", "record_id", "record")
     )
 
 
+def place_records(records: DataFrame) -> DataFrame:
+    """Give the records (file, record_id, record) of each file their offsets, one after the other."""
+    order = Window.partitionBy("file").orderBy("record_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
+    return records.withColumn("digest", F.sha2("record", 256)).withColumn(
+        "offset", F.coalesce(F.sum(F.octet_length("record")).over(order), F.lit(0))).select("file", "offset", "record_id", "record")
+
+
 def record_hashes(records: DataFrame) -> DataFrame:
     """file, offset, record_id and SHA-256 of each record; a NULL record hashes as empty."""
     content = F.coalesce("record", F.lit(b""))
@@ -68,9 +72,10 @@ def parent_hashes(nodes: DataFrame, level: int) -> DataFrame:
 def differing_records(records: DataFrame, replica: DataFrame) -> DataFrame:
     """Records that are not the same in both replicas (file, offset, record_id, record).
 
-    Returns file, offset, record_id, replica_record_id and problem: `changed`, `missing` (not in
-    the replica) or `added` (only there). A file that one side lacks differs in all its records.
-    Equal replicas, empty ones included, give no rows.
+    Returns file, record_id, offset, replica_offset and problem: `changed`, `missing` (not in the
+    replica) or `added` (only there). A record that only stands at another offset is not reported. A
+    file that one side lacks differs in all its records. Of records with equal ids, as many are
+    matched as are equal. Equal replicas, empty ones included, give no rows.
     """
     spark = records.sparkSession
     root = run_dir(spark, "archive_audit")
@@ -99,7 +104,18 @@ def differing_records(records: DataFrame, replica: DataFrame) -> DataFrame:
         below = stored(differing(under(own_levels[level]), under(other_levels[level])), f"differing_{level}")
     leaf = F.floor(F.col("offset") / LEAF_BYTES)
     within = lambda rows: rows.withColumn("node", leaf).join(below, ["file", "node"], "left_semi").drop("node")
-    copy = within(other).select("file", "offset", F.col("record_id").alias("replica_record_id"), F.col("hash").alias("other_hash"))
-    return within(own).join(copy, ["file", "offset"], "full").where("not hash <=> other_hash").select(
-        "file", "offset", "record_id", "replica_record_id",
-        F.when(F.col("other_hash").isNull(), "missing").when(F.col("hash").isNull(), "added").otherwise("changed").alias("problem"))
+
+    def numbered(rows: DataFrame, *keys: str) -> DataFrame:
+        """The rows, with those of equal keys counted by offset. NULL ids are equal too."""
+        return rows.withColumn("copy", F.row_number().over(Window.partitionBy(*keys).orderBy("offset")))
+
+    # Equal records cancel out, wherever they stand; what is left is paired by record_id.
+    sides = [numbered(within(rows), "file", "record_id", "hash") for rows in (own, other)]
+    same = lambda a, b: (a["file"].eqNullSafe(b["file"])) & (a["record_id"].eqNullSafe(b["record_id"])) & (a["copy"] == b["copy"])
+    left = [numbered(a.join(b, same(a, b) & (a["hash"] == b["hash"]), "left_anti"), "file", "record_id") for a, b in (sides, sides[::-1])]
+    mine, theirs = left[0].alias("a"), left[1].alias("b")
+    paired = F.expr("a.file <=> b.file and a.record_id <=> b.record_id and a.copy = b.copy")
+    return mine.join(theirs, paired, "full").select(
+        F.coalesce("a.file", "b.file").alias("file"), F.coalesce("a.record_id", "b.record_id").alias("record_id"), "a.offset",
+        F.col("b.offset").alias("replica_offset"),
+        F.when(F.col("b.hash").isNull(), "missing").when(F.col("a.hash").isNull(), "added").otherwise("changed").alias("problem"))

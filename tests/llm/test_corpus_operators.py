@@ -208,7 +208,7 @@ def test_boosted_trees_learn_an_interaction():
 def test_archive_audit_finds_damage(spark):
     pages = spark.createDataFrame([(i, f"u{i}", "x" * 5000 * (i % 3)) for i in range(60)] + [(60, None, None)], "page_id long, url string, html string")
     records = archive_audit.warc_records(pages)
-    changed = records.where("record_id != 11").selectExpr("file", "offset", "record_id", "if(record_id = 30, null, record) as record")
+    changed = archive_audit.place_records(records.where("record_id != 11").selectExpr("file", "record_id", "if(record_id = 30, null, record) as record"))
     found = archive_audit.differing_records(records, changed).collect()
     assert {(r["record_id"], r["problem"]) for r in found} == {(11, "missing"), (30, "changed")}
     assert archive_audit.differing_records(records, records).count() == 0
