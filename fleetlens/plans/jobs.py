@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import (
-    activity, checks, feeds, fleet, history, profile, records, scorecard, scrapes, settings, snapshots, tasks, telemetry, workers,
+    activity, checks, feature_sets as sets, feeds, fleet, history, profile, records, scorecard, scrapes, settings, snapshots, tasks, telemetry, workers,
 )
 from fleetlens.params import DEFAULT_AS_OF, DEFAULT_PREFIX
 from fleetlens.sources.tables import Tables
@@ -343,6 +343,11 @@ def tenant_scorecard(spark: SparkSession, tables_dir: str, as_of: datetime = DEF
     })
 
 
+def feature_sets(spark: SparkSession, tables_dir: str, least: int = 3) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sets.feature_sets(t.snapshots, t.urls, least)
+
+
 def settings_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return settings.settings_changes(Tables(spark, tables_dir).snapshots)
 
