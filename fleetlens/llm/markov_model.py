@@ -30,8 +30,10 @@ END_WORD = 0
 FREQUENT = 1 << 16
 #: Baum-Welch passes over all training documents, and over the starting sample before them.
 PASSES, START_PASSES, START_DOCUMENTS = 3, 20, 1000
-#: In training, longer texts are cut into sequences of this many tokens. Scoring never cuts.
-SEQUENCE = 256
+START_PARTS = 4
+#: In training, longer texts are worked on in pieces of this many tokens, side by side. The pieces
+#: exchange messages, so the counts are those of the whole text.
+PIECE = 1024
 
 
 class Model(NamedTuple):
@@ -84,27 +86,62 @@ def log_likelihood(model: Model, bounds: np.ndarray, classes: np.ndarray) -> np.
     return np.add.reduceat(np.log10(scale), bounds[:-1]) if len(bounds) > 1 else np.zeros(0)
 
 
+def _messages(model: Model, bounds: np.ndarray, texts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each piece, what its text says about the state at the piece's first token and after its last.
+
+    `bounds` holds the pieces' tokens and `texts` the texts' pieces. Both messages are known up to a
+    factor. They pass through a piece as products with its matrix, which all pieces compute at once.
+    """
+    states = len(model.start)
+    ahead, behind = np.tile(model.start, (len(bounds) - 1, 1)), np.ones((len(bounds) - 1, states))
+    several = np.flatnonzero(np.repeat(np.diff(texts) > 1, np.diff(texts)))
+    through = np.tile(np.eye(states), (len(several), 1, 1))
+    first, sizes = bounds[:-1][several], np.diff(bounds)[several]
+    for t in range(int(sizes.max()) if len(sizes) else 0):
+        on = np.flatnonzero(sizes > t)
+        now = (through[on] @ model.move if t else through[on]) * model.emit[classes[first[on] + t]][:, None]
+        through[on] = now / now.sum(axis=(1, 2), keepdims=True)
+    place = np.zeros(len(bounds) - 1, np.int64)
+    place[several] = np.arange(len(several))
+    steps = [(k, at) for k, at in _columns(texts) if len(several)]
+    for k, at in steps[1:]:
+        now = np.einsum("ps,pst->pt", ahead[at - 1], through[place[at - 1]]) @ model.move
+        ahead[at] = now / now.sum(axis=1, keepdims=True)
+    for k, at in reversed(steps[1:]):
+        now = np.einsum("pst,pt->ps", through[place[at]], behind[at]) @ model.move.T
+        behind[at - 1] = now / now.sum(axis=1, keepdims=True)
+    return ahead, behind
+
+
 def expected_counts(model: Model, bounds: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Baum-Welch counts: rows for the start, the moves from each state, then each class's emissions."""
     states = len(model.start)
     out = np.zeros((1 + states + CLASSES, states))
+    bounds, texts = _pieces(bounds)
+    ahead, behind = _messages(model, bounds, texts, classes)
+    # Pieces by length, as `_columns` orders them.
+    order = np.argsort(-np.diff(bounds), kind="stable")
+    begins = np.isin(order, texts[:-1])
     forward, scale = np.zeros((len(classes), states)), np.ones(len(classes))
     steps = list(_columns(bounds))
     for t, at in steps:
-        now = (forward[at - 1] @ model.move if t else model.start) * model.emit[classes[at]]
+        now = (forward[at - 1] @ model.move if t else ahead[order]) * model.emit[classes[at]]
         scale[at] = now.sum(axis=1)
         forward[at] = now / scale[at][:, None]
+    last = forward[bounds[1:] - 1]
+    behind = (behind / (last * behind).sum(axis=1, keepdims=True))[order]
     after = np.ones((0, states))
     moves = np.zeros((states, states))
     for t, at in reversed(steps):
-        after = np.concatenate([after, np.ones((len(at) - len(after), states))])
+        after = np.concatenate([after, behind[len(after) : len(at)]])
         known = forward[at] * after
+        next_after = after * model.emit[classes[at]] / scale[at][:, None]
         if t:
-            ahead = after * model.emit[classes[at]] / scale[at][:, None]
-            moves += forward[at - 1].T @ ahead
-            after = ahead @ model.move.T
+            moves += forward[at - 1].T @ next_after
+            after = next_after @ model.move.T
         else:
-            out[0] = known.sum(axis=0)
+            out[0] = known[begins].sum(axis=0)
+            moves += last[order[~begins] - 1].T @ next_after[~begins]
         forward[at] = known
     out[1 : 1 + states] = moves * model.move
     for s in range(states):
@@ -112,12 +149,13 @@ def expected_counts(model: Model, bounds: np.ndarray, classes: np.ndarray) -> np
     return out
 
 
-def _cut(bounds: np.ndarray) -> np.ndarray:
-    """Bounds of sequences of at most SEQUENCE tokens."""
+def _pieces(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds of pieces of at most PIECE tokens, and which pieces each text has, as bounds too."""
     sizes = np.diff(bounds)
-    parts = -(-sizes // SEQUENCE)
-    place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    return np.append(np.repeat(bounds[:-1], parts) + place * SEQUENCE, bounds[-1])
+    parts = -(-sizes // PIECE)
+    texts = np.append(0, np.cumsum(parts))
+    place = np.arange(parts.sum()) - np.repeat(texts[:-1], parts)
+    return np.append(np.repeat(bounds[:-1], parts) + place * PIECE, bounds[-1]), texts
 
 
 def maximize(counts: np.ndarray) -> Model:
@@ -130,48 +168,53 @@ def maximize(counts: np.ndarray) -> Model:
     return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 
-def starting_model(texts: list[str]) -> Model:
-    """A model from a few texts; each one's tokens first lean to a state of its own choice."""
-    own = tokens(pa.array(texts, pa.string()))
+def starting_model(class_counts: np.ndarray) -> Model:
+    """A model in which each state leans to random classes, from how often each class occurs."""
     random = np.random.default_rng(3)
     counts = np.ones((1 + STATES + CLASSES, STATES))
     counts[1 : 1 + STATES] += 50 * np.eye(STATES)
-    counts[1 + STATES :] = random.uniform(0.5, 1.5, (CLASSES, STATES)) * (1 + np.bincount(own.classes, minlength=CLASSES)[:, None])
-    model = maximize(counts)
-    for _ in range(START_PASSES if texts else 0):
-        model = maximize(expected_counts(model, _cut(own.bounds), own.classes))
-    return model
+    counts[1 + STATES :] = random.uniform(0.5, 1.5, (CLASSES, STATES)) * (1 + class_counts[:, None])
+    return maximize(counts)
+
 
+def improve(documents: DataFrame, model: Model) -> Model:
+    """One Baum-Welch pass over `documents`; the expected counts are added up across partitions."""
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 
-def train(documents: DataFrame) -> Model:
-    """Baum-Welch over all `documents`; the expected counts are added up across partitions.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, total = Model(*shared.value), np.zeros((1 + STATES + CLASSES, STATES))
+        for batch in batches:
+            for part in slices(batch):
+                own = tokens(part.column("text"))
+                total += expected_counts(model, own.bounds, own.classes)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(len(total))), *(pa.array(c) for c in total.T)], ["row", *(f"s{k}" for k in range(STATES))])
 
-    The starting values come from at most `START_DOCUMENTS` of them, picked by hash.
+    rows = documents.select("text").mapInArrow(
+        count, "row long, " + ", ".join(f"s{k} double" for k in range(STATES))
+    ).groupBy("row").agg(*(F.sum(f"s{k}") for k in range(STATES))).collect()
+    total = np.zeros((1 + STATES + CLASSES, STATES))
+    for row in rows:
+        total[row[0]] = row[1:]
+    return maximize(total)
+
+
+def train(documents: DataFrame, class_counts: np.ndarray, root: str) -> Model:
+    """Baum-Welch over all `documents`, whose classes occur `class_counts` times.
+
+    Earlier passes over at most `START_DOCUMENTS` of them, picked by hash and kept under the folder
+    `root`, give the starting values.
     """
-    spark = documents.sparkSession
     chosen = documents.select(F.col("doc_id").alias("chosen")).distinct().orderBy(
         F.xxhash64("chosen"), "chosen").limit(START_DOCUMENTS)
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen"))
-    model = starting_model(sorted(r["text"] or "" for r in sample.collect()))
+    documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen")).select(
+        "text").repartition(START_PARTS).write.parquet(f"{root}/start")
+    start = documents.sparkSession.read.parquet(f"{root}/start")
+    model = starting_model(class_counts)
+    for _ in range(START_PASSES):
+        model = improve(start, model)
     for _ in range(PASSES):
-        shared = spark.sparkContext.broadcast(tuple(model))
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model, total = Model(*shared.value), np.zeros((1 + STATES + CLASSES, STATES))
-            for batch in batches:
-                for part in slices(batch):
-                    own = tokens(part.column("text"))
-                    total += expected_counts(model, _cut(own.bounds), own.classes)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(total))), *(pa.array(c) for c in total.T)], ["row", *(f"s{k}" for k in range(STATES))])
-
-        rows = documents.select("text").mapInArrow(
-            count, "row long, " + ", ".join(f"s{k} double" for k in range(STATES))
-        ).groupBy("row").agg(*(F.sum(f"s{k}") for k in range(STATES))).collect()
-        total = np.zeros((1 + STATES + CLASSES, STATES))
-        for row in rows:
-            total[row[0]] = row[1:]
-        model = maximize(total)
+        model = improve(documents, model)
     return model
 
 
@@ -202,14 +245,15 @@ def score(documents: DataFrame, training: DataFrame) -> DataFrame:
     word_counts(training).write.parquet(f"{root}/counts")
     counts = spark.read.parquet(f"{root}/counts")
     of_class = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()
-    spread = np.ones(CLASSES)
+    spread, class_counts = np.ones(CLASSES), np.zeros(CLASSES)
     for row in of_class:
         spread[row["class"]] += row["n"] + row["v"]
+        class_counts[row["class"]] = row["n"]
     total, distinct = sum(r["n"] for r in of_class), sum(r["v"] for r in of_class)
     is_frequent = F.col("n") * FREQUENT >= total
     frequent = sorted(map(tuple, counts.where(is_frequent).select("word", "n").collect()))
     known = np.array(frequent, np.int64).reshape(-1, 2)
-    shared = spark.sparkContext.broadcast((tuple(train(training)), spread, known))
+    shared = spark.sparkContext.broadcast((tuple(train(training, class_counts, root)), spread, known))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, spread, known = shared.value

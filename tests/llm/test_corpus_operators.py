@@ -3,6 +3,7 @@
 All texts, addresses and numbers are made up for the tests.
 """
 
+import itertools
 import os
 import random
 import re
@@ -144,6 +145,28 @@ def test_language_model_forward_pass():
         assert found == pytest.approx(np.log10(state.sum()))
 
 
+def test_language_model_counts(monkeypatch):
+    """Expected counts of whole texts equal the sum over all paths of states, however texts are cut."""
+    rng = np.random.default_rng(2)
+    states = 3
+    model = markov_model.maximize(rng.uniform(0, 5, (1 + states + markov_model.CLASSES, states)))
+    classes, bounds = rng.integers(0, 4, 16), np.array([0, 7, 8, 13, 16])
+    expected = np.zeros((1 + states + markov_model.CLASSES, states))
+    for a, b in zip(bounds, bounds[1:]):
+        paths = list(itertools.product(range(states), repeat=b - a))
+        weights = np.array([model.start[p[0]] * np.prod([model.move[x, y] for x, y in zip(p, p[1:])])
+                            * np.prod([model.emit[c, x] for c, x in zip(classes[a:b], p)]) for p in paths])
+        for path, weight in zip(paths, weights / weights.sum()):
+            expected[0, path[0]] += weight
+            for x, y in zip(path, path[1:]):
+                expected[1 + x, y] += weight
+            for c, x in zip(classes[a:b], path):
+                expected[1 + states + c, x] += weight
+    for piece in (1, 2, 3, 5, 100):
+        monkeypatch.setattr(markov_model, "PIECE", piece)
+        assert markov_model.expected_counts(model, bounds, classes) == pytest.approx(expected)
+
+
 def test_language_model_scores_every_row(documents, empty):
     rows = markov_model.score(documents, documents).collect()
     assert len(rows) == documents.count() and all(r["n_known"] == r["n_tokens"] for r in rows)
