@@ -2,9 +2,12 @@
 
 Four kinds are found by their format and confirmed by their digits: e-mail addresses, IP
 addresses, payment card numbers and phone numbers. Broad generators also propose anything with an
-`@` and, within runs of digits, every number that starts and ends with a group, overlaps included. Boosted trees learn from the format and context of the
-candidates which ones coincide with confirmed data. Candidates that were not confirmed but score
-above a calibrated threshold are added, such as a card number with a mistyped digit.
+`@` and, within runs of digits, every number that starts and ends with a group, overlaps included.
+Boosted trees learn from the format and context of the candidates which ones coincide with confirmed
+data. What confirms a candidate is hidden from them: a phone number's plus sign, the check digit of a
+card, the range of an IP address's parts, the dots of a mail domain. So candidates without it that
+look alike and stand between the same words score as high. Those above their kind's threshold are
+added, such as a phone number without a plus sign or a card number with a mistyped digit.
 
 Everything is DataFrame operations; the trees become a SQL expression.
 """
@@ -29,8 +32,12 @@ CANDIDATES = r"(?<![^\s@])[^\s@]++@[^\s@]++|(?<![0-9])\(?[0-9](?:[ ().-]{0,2}[0-
 MOST_DIGITS = 19
 #: Most candidates that the trees are fitted on; all of them set the threshold.
 TRAINING_CANDIDATES = 20_000
-#: Share of candidates above the threshold that must be confirmed data.
+#: Share of a kind's candidates above its threshold that must be confirmed data.
 PRECISION = 0.95
+#: The words around a candidate are told apart by hash, in this many buckets for each kind.
+BUCKETS = 512
+#: Examples that a bucket's share of confirmed data is mixed with, at the share of the whole kind.
+PRIOR = 10
 
 _SPAN = "array<struct<start:int,end:int,value:string>>"
 
@@ -65,15 +72,21 @@ def _confirmed(kind: str, value: Column) -> Column:
     }[kind]
 
 
-def _features(text: Column, span: Column) -> Column:
-    """Format and context of a candidate, as numbers."""
+def _features(text: Column, span: Column, kind: Column) -> Column:
+    """`format`, the form of a candidate as numbers, and `words`, the buckets of up to two words before and one after it."""
     value = span["value"]
     count = lambda allowed: F.length(F.regexp_replace(value, f"[^{allowed}]", ""))
-    before = F.when(span["start"] > 0, F.substring(text, span["start"], F.lit(1))).otherwise(F.lit(" "))
-    after = F.substring(text, span["end"] + 1, F.lit(1))
-    return F.array(*(c.cast("double") for c in (
-        F.length(value), count("0-9"), count("."), count(" "), count("-"), count("()"), count("@"), count("A-Za-z"),
-        before == "+", before.rlike(r"\s"), before.rlike("[A-Za-z0-9]"), after.rlike("[A-Za-z0-9]"), after.rlike(r"[\s.,]"))))
+    start = F.greatest(span["start"] - 40, F.lit(0))
+    # The plus sign of a phone number is hidden.
+    before = F.regexp_replace(F.substring(text, start + 1, span["start"] - start), r"\+$", "")
+    after = F.substring(text, span["end"] + 1, F.lit(24))
+    words = F.concat(F.slice(F.reverse(F.regexp_extract_all(before, F.lit(r"\p{L}+"), F.lit(0))), 1, 2),
+                     F.slice(F.regexp_extract_all(after, F.lit(r"\p{L}+"), F.lit(0)), 1, 1))
+    return F.struct(
+        F.array(*(c.cast("double") for c in (
+            kind, F.length(value), count("0-9"), F.when(kind == 0, 0).otherwise(count(".")), count(" "), count("-"), count("()"),
+            count("A-Za-z"), before.rlike("[A-Za-z0-9]$"), after.rlike("^[A-Za-z0-9]")))).alias("format"),
+        F.transform(words, lambda w: F.pmod(F.xxhash64(F.lower(w)), F.lit(BUCKETS)).cast("int")).alias("words"))
 
 
 def _numbers(run: Column) -> Column:
@@ -111,7 +124,7 @@ def find_spans(documents: DataFrame) -> DataFrame:
     # A confirmed phone number starts with a plus sign, which candidates leave out.
     same = lambda s: F.exists("confirmed", lambda c: (c["end"] == s["end"]) & (s["start"] - c["start"]).between(0, 1))
     return spans.select("doc_id", "confirmed", F.transform("proposed", lambda s: F.struct(
-        s["start"].alias("start"), kind(s).alias("kind"), s["end"].alias("end"), _features(F.col("text"), s).alias("features"),
+        s["start"].alias("start"), kind(s).alias("kind"), s["end"].alias("end"), _features(F.col("text"), s, kind(s)).alias("features"),
         F.when(s["value"].contains("@"), overlap(s)).otherwise(same(s)).alias("known"), (~overlap(s)).alias("free"),
         ((kind(s) == 2) & _confirmed("card", s["value"])).alias("valid"),
     )).alias("proposed"))
@@ -133,30 +146,56 @@ def tree_sql(description: str, features: str) -> str:
     return node()
 
 
-def train(proposed: DataFrame) -> tuple[str, int] | None:
-    """The trees' SQL over the array `features`, as a whole number, and the threshold; None if all candidates are alike.
+def _word_shares(rows: DataFrame) -> list[float]:
+    """For each kind and bucket of words, the share of confirmed data among candidates beside such words."""
+    counts = rows.select("kind", "label", F.explode(F.concat(F.array(F.lit(-1)), "features.words")).alias("word")).groupBy(
+        "kind", "word").agg(F.sum("label").alias("hits"), F.count("*").alias("n")).collect()
+    whole = {r["kind"]: r["hits"] / r["n"] for r in counts if r["word"] < 0}
+    shares = [whole.get(kind, 0.0) for kind in range(len(KINDS)) for _ in range(BUCKETS)]
+    for r in counts:
+        if r["word"] >= 0:
+            shares[r["kind"] * BUCKETS + r["word"]] = (r["hits"] + PRIOR * whole[r["kind"]]) / (r["n"] + PRIOR)
+    return shares
 
-    `proposed` has features and known. The trees are fitted on a sample. The threshold is the lowest
-    score from which on at least `PRECISION` of all candidates are confirmed data.
+
+def _numbered(shares: list[float], candidate: str) -> str:
+    """SQL of the trees' features: the form of a candidate and the mean share of the words around it."""
+    known = f"array({', '.join(f'{x!r}D' for x in shares)})"
+    return f"""concat({candidate}features.format, array(coalesce(aggregate({candidate}features.words, 0D,
+        (total, w) -> total + {known}[{candidate}kind * {BUCKETS} + w]) / nullif(size({candidate}features.words), 0), -1D)))"""
+
+
+def train(proposed: DataFrame) -> tuple[list[float], str, list[int]] | None:
+    """The shares of words, the trees' SQL over the array `features`, as a whole number, and a threshold
+    for each kind; None if all candidates are alike.
+
+    `proposed` has doc_id, start, kind, features and known. Words are counted in one half of the
+    documents and the trees are fitted on a sample of the other, so that no candidate's own label
+    is among its features. A threshold is the lowest score from which on at least `PRECISION` of
+    all candidates of the kind are confirmed data.
     """
-    rows = proposed.select("features", F.col("known").cast("double").alias("label"), F.xxhash64("features", "doc_id", "start").alias("draw"))
+    draw = F.xxhash64("doc_id")
+    rows = proposed.select("kind", "features", F.col("known").cast("double").alias("label"), (draw % 2 == 0).alias("counted"),
+                           F.xxhash64("doc_id", "start", "features").alias("draw"))
+    shares = _word_shares(rows.where("counted"))
+    rows = rows.withColumn("features", F.expr(_numbered(shares, "")))
     path = f"{run_dir(proposed.sparkSession, 'personal_data')}/training"
-    rows.orderBy("draw").limit(TRAINING_CANDIDATES).write.parquet(path)
+    rows.where("not counted").orderBy("draw").limit(TRAINING_CANDIDATES).write.parquet(path)
     fitted = proposed.sparkSession.read.parquet(path)
     if fitted.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(featuresCol="vector", maxIter=8, maxDepth=3, seed=4).fit(
+    model = GBTClassifier(featuresCol="vector", maxIter=8, maxDepth=4, seed=4).fit(
         fitted.select("label", array_to_vector("features").alias("vector")))
     total = " + ".join(f"{w!r}D * ({tree_sql(t.toDebugString, 'features')})" for w, t in zip(model.treeWeights, model.trees))
     score = f"CAST(FLOOR(10000 * ({total})) AS BIGINT)"
-    scored = rows.select(F.expr(score).alias("score"), "label").groupBy("score").agg(
+    scored = rows.select("kind", F.expr(score).alias("score"), "label").groupBy("kind", "score").agg(
         F.sum("label"), F.count("*")).orderBy(F.desc("score")).collect()
-    threshold, confirmed, total = (1 << 63) - 1, 0.0, 0
-    for value, hits, count in scored:
-        confirmed, total = confirmed + hits, total + count
+    thresholds, seen = [(1 << 63) - 1] * len(KINDS), [(0.0, 0)] * len(KINDS)
+    for kind, value, hits, count in scored:
+        confirmed, total = seen[kind] = seen[kind][0] + hits, seen[kind][1] + count
         if confirmed >= PRECISION * total:
-            threshold = value
-    return score, threshold
+            thresholds[kind] = value
+    return shares, score, thresholds
 
 
 def _apart(spans: Column) -> Column:
@@ -184,10 +223,16 @@ def personal_data(documents: DataFrame) -> DataFrame:
     # A card number with the right check digit need only look more like confirmed data than not.
     # Parts of confirmed data, and what reaches into it, are no examples of either side.
     trained = train(found.select("doc_id", F.explode("proposed").alias("c")).select("doc_id", "c.*").where("known or free"))
-    score, threshold = trained or ("0L", 1)
-    likely = F.expr(f"""filter(transform(filter(proposed, c -> c.free), c -> struct(c.start AS start, c.kind AS kind,
-        c.end AS end, c.valid AS valid, {score.replace('features[', 'c.features[')} AS score)),
-        c -> c.score >= {threshold}L OR (c.valid AND c.score > 0))""")
+    if trained is None:
+        return found.select("doc_id", "confirmed", _apart(F.expr(
+            "transform(filter(proposed, c -> false), c -> struct(c.start, c.kind, c.end, c.valid, 0L AS score))")).alias("added"))
+    shares, score, thresholds = trained
+    free = F.expr(f"""transform(filter(proposed, c -> c.free), c -> struct(c.start AS start, c.kind AS kind, c.end AS end,
+        c.valid AS valid, {_numbered(shares, 'c.')} AS features))""")
+    likely = F.expr(f"""filter(transform(free, c -> struct(c.start AS start, c.kind AS kind, c.end AS end, c.valid AS valid,
+        {score.replace('features[', 'c.features[')} AS score)),
+        c -> c.score >= array({', '.join(f'{t}L' for t in thresholds)})[c.kind] OR (c.valid AND c.score > 0))""")
+    found = found.select("doc_id", "confirmed", free.alias("free"))
     return found.select("doc_id", "confirmed", likely.alias("likely")).select("doc_id", "confirmed", _apart(F.col("likely")).alias("added"))
 
 

@@ -182,6 +182,26 @@ def test_personal_data_formats(spark, empty):
     assert personal_data.personal_data(empty).count() == 0
 
 
+def test_look_alikes_are_found_by_form_and_context(spark):
+    """Numbers and addresses are made up. Order numbers have the form of cards, but stand beside other words."""
+    rng = random.Random(8)
+
+    def card(right=True):
+        digits = [rng.randint(0, 9) for _ in range(15)]
+        total = sum(sum(divmod(d * (2 - k % 2), 10)) for k, d in enumerate(digits))
+        return "".join(map(str, digits)) + str((-total + (not right)) % 10)
+
+    phone = lambda: f"1 ({rng.randint(100, 999)}) 555-{rng.randint(1000, 9999)}"
+    texts = [t for _ in range(150) for t in (
+        f"please call +{phone()} today", f"my card number {card()} expires soon", f"your order reference {card(False)} was sent")]
+    number, mistyped, order = phone(), card(False), card(False)
+    asked = [f"please call {number} today", f"my card number {mistyped} expires soon", f"your order reference {order} was sent"]
+    rows = list(enumerate(texts + asked))
+    found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("size(added) > 0").collect()
+    assert {r["doc_id"]: [rows[r["doc_id"]][1][s["start"] : s["end"]] for s in r["added"]] for r in found} == {
+        len(texts): [number], len(texts) + 1: [mistyped]}
+
+
 def test_card_numbers_side_by_side_are_both_found(spark):
     """Two numbers in a row are too long for one card, and so are not confirmed. All numbers are made up."""
     rows = [(i, f"card 4111 1111 1111 1111 of order {i:08d} today") for i in range(300)]
