@@ -27,7 +27,8 @@ FORMATS = (
     r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,}+",
     r"\+[0-9][ ().0-9-]+[0-9]",
 )
-CANDIDATES = r"(?<![^\s@])[^\s@]++@[^\s@]++|(?<![0-9])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}+"
+#: Numbers that touch letters are parts of codes and aren't proposed.
+CANDIDATES = r"(?<![^\s@])[^\s@]++@[^\s@]++|(?<![0-9A-Za-z])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}+(?![A-Za-z])"
 #: Most digits of a proposed number.
 MOST_DIGITS = 19
 #: Most candidates that the trees are fitted on; all of them set the threshold.
