@@ -66,7 +66,7 @@ def test_short_passages_with_one_changed_word(size):
         other = own.copy()
         other[changed] = 1000
         own, other = (passages.windows(x, passages.SHINGLE) for x in (own, other))
-        (start, end, similarity), = passages.common_passages(own, other, [(0, 0, len(own))])
+        (start, end, *_, similarity), = passages.common_passages(own, other, [(0, 0, len(own))])
         assert end - start >= passages.WIDTH and similarity >= passages.SIMILARITY
 
 
@@ -78,7 +78,19 @@ def test_all_passages_of_a_pair_are_found():
     # One interval covers both passages, another only the first.
     for intervals in ([(0, 0, 191)], [(0, 0, 191), (0, 0, 60)], [(0, 0, 50), (5, 5, 55), (101, 101, 90)]):
         found = passages.common_passages(own, other, intervals)
-        assert found == [(0, 60, 1.0), (101, 191, 1.0)]
+        assert found == [(0, 60, 0, 60, 1.0), (101, 191, 101, 191, 1.0)]
+
+
+def test_passages_around_a_phrase_that_all_texts_have(spark):
+    # Made-up texts: all have the same 30 words, and each two of them the 25 words that follow.
+    names = np.random.default_rng(5)
+    some = lambda n: " ".join(f"w{x}" for x in names.integers(0, 1 << 40, n))
+    phrase, endings = some(30), [some(25) for _ in range(60)]
+    texts = [f"{some(40)} {phrase} {endings[k // 2]} {some(40)}" for k in range(120)] + [f"{some(40)} {phrase} {some(40)}" for _ in range(60)]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    whole = {(r["doc_id"], r["other_doc_id"]) for r in found if r["start_word"] <= 40 and r["end_word"] >= 95}
+    assert whole == {(k, k ^ 1) for k in range(120)}
+    assert {r["doc_id"] for r in found} == set(range(120))
 
 
 def test_decontamination_in_one_and_several_passes(spark, documents, texts, empty, monkeypatch):
