@@ -93,6 +93,22 @@ def test_passages_around_a_phrase_that_all_texts_have(spark):
     assert {r["doc_id"] for r in found} == set(range(120))
 
 
+@pytest.mark.parametrize("size", [20, 120])
+def test_changed_passages_around_a_phrase_that_all_texts_have(spark, size):
+    # Made-up texts: all have the same 30 words, and each two of them the 25 words that follow, but for one.
+    names = np.random.default_rng(6)
+    some = lambda n: [f"w{x}" for x in names.integers(0, 1 << 40, n)]
+    phrase, endings = some(30), [some(25) for _ in range(size // 2)]
+    rows = []
+    for k in range(size):
+        ending = list(endings[k // 2])
+        ending[12] = f"only{k}"
+        rows.append((k, " ".join([*some(40), *phrase, *ending, *some(40)])))
+    rows += [(size + k, " ".join([*some(40), *phrase, *some(40)])) for k in range(size // 2)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["other_doc_id"], r["group_id"]) for r in found} == {(k, k ^ 1, k & ~1) for k in range(size)}
+
+
 def test_decontamination_in_one_and_several_passes(spark, documents, texts, empty, monkeypatch):
     items = spark.createDataFrame([(7, " ".join(texts[5].split()[10:25])), (None, texts[6][:90]), (9, "one"), (8, None)], "item_id long, text string")
     one = sorted((r["document"]["doc_id"], r["hit_words"], r["hit_items"]) for r in decontamination.find_contamination(documents, items).collect())
