@@ -109,6 +109,20 @@ def test_changed_passages_around_a_phrase_that_all_texts_have(spark, size):
     assert {(r["doc_id"], r["other_doc_id"], r["group_id"]) for r in found} == {(k, k ^ 1, k & ~1) for k in range(size)}
 
 
+def test_the_search_around_a_phrase_stores_few_rows(spark, tmp_path, monkeypatch):
+    # Made-up texts: all have the same 30 words, and each two of them the 25 words that follow.
+    names = np.random.default_rng(7)
+    some = lambda n: [f"w{x}" for x in names.integers(0, 1 << 40, n)]
+    phrase, endings = some(30), [some(25) for _ in range(60)]
+    rows = [(k, " ".join([*some(40), *phrase, *endings[k // 2], *some(40)])) for k in range(120)]
+    monkeypatch.setattr(passages, "run_dir", lambda *_: str(tmp_path / "passages"))
+    monkeypatch.setattr(passages, "BLOCK", 16, raising=False)
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["other_doc_id"], r["group_id"]) for r in found} == {(k, k ^ 1, k & ~1) for k in range(120)}
+    stored = {path.name: spark.read.parquet(str(path)).count() for path in (tmp_path / "passages").iterdir()}
+    assert max(stored.values()) < sum(len(text.split()) for _, text in rows)
+
+
 def test_decontamination_in_one_and_several_passes(spark, documents, texts, empty, monkeypatch):
     items = spark.createDataFrame([(7, " ".join(texts[5].split()[10:25])), (None, texts[6][:90]), (9, "one"), (8, None)], "item_id long, text string")
     one = sorted((r["document"]["doc_id"], r["hit_words"], r["hit_items"]) for r in decontamination.find_contamination(documents, items).collect())
